@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martforge.jobs.shop import ShopModels
 from martforge.operators import quality
 from martforge.sources import SOURCES, RawTables, Workspace, publish_table
+from martforge.sources.contract import publish_checked
 
 # Default reporting moment of the freshness report; pass ``as_of`` for a live
 # check against the current time.
@@ -126,24 +127,6 @@ def publish_order_analytics_job(spark: SparkSession, tables_dir: str) -> DataFra
     return publish_checked(spark, ShopModels(spark, tables_dir).order_analytics, ws, "order_analytics")
 
 
-def publish_checked(
-    spark: SparkSession,
-    df: DataFrame,
-    ws: Workspace,
-    name: str,
-    contract: quality.Contract = quality.ORDER_ANALYTICS_CONTRACT,
-) -> DataFrame:
-    """Store ``df`` as ``name`` only if it meets ``contract``; on any
-    violation nothing is written and an older table stays as it was."""
-    problems = quality.schema_violations(df, contract)
-    if not problems:
-        problems = [tuple(r) for r in quality.null_violations(df, contract).collect()]
-    violations = spark.createDataFrame(problems, quality.VIOLATION_SCHEMA)
-    if not problems:
-        publish_table(quality.conform(df, contract), ws, name)
-    return violations
-
-
 def source_freshness_job(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Latest load time, age and pass/warn for each declared source with a
     freshness rule."""
