@@ -2,7 +2,7 @@
 sellers.
 
 Sketches merge map-side, so a group holding a large share of all rows costs
-no more than any other: HyperLogLog++ for distinct counts and Spark's
+no more than any other: HyperLogLog for distinct counts and Spark's
 percentile summary for quantiles.  The top-seller list counts exactly, since
 one partially aggregated grouping per item is already cheap.
 """
@@ -13,18 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2**16 registers, about 0.4 % relative
+# standard error once a group outgrows the sketch's exact coupon modes.
+DISTINCT_LG_K = 16
 # Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = DISTINCT_RSD, out: str = "distinct") -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per non-NULL ``group``."""
+def approx_distinct_per_group(
+    df: DataFrame, group: str, value: str, lg_k: int = DISTINCT_LG_K, out: str = "distinct"
+) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per non-NULL ``group``.
+
+    The HyperLogLog sketch keeps exact coupon lists while a group is small,
+    so small groups come out exact; a group of only NULL values gives 0.
+    """
+    sketch = F.hll_sketch_agg(value, lg_k)
     return (
         df.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(F.approx_count_distinct(value, rsd).cast(LongType()).alias(out))
+        .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast(LongType()).alias(out))
     )
 
 
