@@ -15,6 +15,8 @@ word characters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,30 +39,31 @@ ADDRESS_STEP_COLUMNS: tuple[tuple[str, str, str], ...] = (
 
 _WORD_CHAR = "A-Za-z0-9_"
 
+Step = Callable[[Column], Column]
+
 
 def _whole_word(abbr: str) -> str:
     return f"(?<![{_WORD_CHAR}]){abbr}(?![{_WORD_CHAR}])"
 
 
-def _steps(text: Column, strict: bool) -> list[tuple[str, Column]]:
-    """Every intermediate column of the clean-up as (suffix, expression)."""
-    out = [("", text)]
-    current = text
-    for (abbr, long), suffixes in zip(ADDRESS_RULES, ADDRESS_STEP_COLUMNS):
-        current = F.regexp_replace(current, _whole_word(abbr), long)
-        out.append((suffixes[0], current))
+def address_steps(strict: bool = False) -> list[tuple[str, Step]]:
+    """The clean-up after lower-casing, as (column suffix, step) pairs in
+    order; each step maps the previous value to the next."""
+    steps: list[tuple[str, Step]] = []
+    for (abbr, long), (word, dot, final) in zip(ADDRESS_RULES, ADDRESS_STEP_COLUMNS):
+        steps.append((word, lambda c, a=abbr, l=long: F.regexp_replace(c, _whole_word(a), l)))
         if not strict:
-            current = F.replace(current, F.lit(f"{abbr}."), F.lit(long))
-            out.append((suffixes[1], current))
-        current = F.replace(current, F.lit(f"{long}."), F.lit(long))
-        out.append((suffixes[2], current))
-    return out
+            steps.append((dot, lambda c, a=abbr, l=long: F.replace(c, F.lit(f"{a}."), F.lit(l))))
+        steps.append((final, lambda c, l=long: F.replace(c, F.lit(f"{l}."), F.lit(l))))
+    return steps
 
 
 def standardize_address_column(address: Column | str, strict: bool = False) -> Column:
     """The final cleaned address as one expression."""
-    col = F.col(address) if isinstance(address, str) else address
-    return _steps(F.lower(col), strict)[-1][1]
+    value = F.lower(F.col(address) if isinstance(address, str) else address)
+    for _, step in address_steps(strict):
+        value = step(value)
+    return value
 
 
 def standardize_address(
@@ -73,33 +76,14 @@ def standardize_address(
     """Add the cleaned address to ``df``.
 
     With ``keep_steps`` every intermediate step becomes a column named
-    ``prefix + suffix`` (thirteen in the default mode); otherwise only
-    ``prefix + "_final"`` is added.  Each step refers to the previous column,
-    so Catalyst evaluates the chain once per row.
+    ``prefix + suffix`` (thirteen in the default mode, each computed from the
+    previous column); otherwise only ``prefix + "_final"`` is added.
     """
-    steps = _steps(F.lower(F.col(column)), strict)
     if not keep_steps:
-        return df.withColumn(f"{prefix}_final", steps[-1][1])
-    out = df
-    prev = None
-    for suffix, _ in steps:
-        name = prefix + suffix
-        if prev is None:
-            out = out.withColumn(name, F.lower(F.col(column)))
-        else:
-            out = out.withColumn(name, _step_from(prev, suffix, strict))
-        prev = name
+        return df.withColumn(f"{prefix}_final", standardize_address_column(column, strict))
+    out = df.withColumn(prefix, F.lower(F.col(column)))
+    prev = prefix
+    for suffix, step in address_steps(strict):
+        out = out.withColumn(prefix + suffix, step(F.col(prev)))
+        prev = prefix + suffix
     return out
-
-
-def _step_from(prev: str, suffix: str, strict: bool) -> Column:
-    """The step named ``suffix`` computed from the previous step's column."""
-    src = F.col(prev)
-    for (abbr, long), suffixes in zip(ADDRESS_RULES, ADDRESS_STEP_COLUMNS):
-        if suffix == suffixes[0]:
-            return F.regexp_replace(src, _whole_word(abbr), long)
-        if suffix == suffixes[1] and not strict:
-            return F.replace(src, F.lit(f"{abbr}."), F.lit(long))
-        if suffix == suffixes[2]:
-            return F.replace(src, F.lit(f"{long}."), F.lit(long))
-    raise ValueError(f"unknown address step {suffix!r}")
