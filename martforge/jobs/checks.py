@@ -93,13 +93,17 @@ def source_key_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 31 declared checks, one verdict per check.
 
-    The reporting table is stored once in the run's schema so that its three
-    checks read it instead of rebuilding it; the order-state violations are
-    stored as their own table, replaced on every run, and counted from it.
+    The reporting table's checked columns are stored once in the run's schema
+    so that its three checks read them instead of rebuilding the table; the
+    order-state violations are stored as their own table, replaced on every
+    run, and counted from it.
     """
     m = ShopModels(spark, tables_dir)
     ws = Workspace.create(spark, "check_suite")
-    oa = spark.table(publish_table(m.order_analytics, ws, "order_analytics"))
+    checked = ["order_id"] + [
+        c.column for c in quality.DECLARED_CHECKS if c.table == "order_analytics" and c.column != "order_id"
+    ]
+    oa = spark.table(publish_table(m.order_analytics.select(*checked), ws, "order_analytics_checked"))
     stored = spark.table(
         publish_table(
             quality.accepted_values(oa, "state", quality.ACCEPTED_ORDER_STATES),
