@@ -182,3 +182,16 @@ def source_scan_new_orders_job(spark: SparkSession, tables_dir: str) -> DataFram
     """The load-stamped orders as stored, after checking their load time is a
     timestamp."""
     return RawTables(spark, tables_dir).source("trigger_new_orders")
+
+
+# DuckDB statements over the raw tables stating what the source scans and the
+# published feed copies return; the tests compare the jobs with them.
+SOURCE_SCAN_CUSTOMERS_SQL = "select id, first_name, last_name from shop_customers"
+SOURCE_SCAN_ORDERS_SQL = "select id, user_id, order_date, state, _etl_loaded_at from shop_orders"
+SOURCE_SCAN_PAYMENTS_SQL = (
+    "select id, order_id, payment_method, state, amount, created, _batched_at from payments"
+)
+SOURCE_SCAN_REVENUE_SQL = "select * from revenue"
+SOURCE_SCAN_NEW_ORDERS_SQL = "select * from trigger_new_orders"
+DESCENDENT_SQL = "select * from revenue"
+DOWNSTREAM_ORDERS_SQL = "select * from trigger_new_orders"

@@ -368,3 +368,107 @@ def freshness(
         .otherwise(F.lit("pass"))
         .alias("status"),
     )
+
+
+# --- DuckDB statements stating what the check queries return ---------------
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _not_null_sql(model_sql: str, columns) -> str:
+    return "\nunion all\n".join(
+        f"select '{c}' as column_name, * from ({model_sql}) m where {c} is null" for c in columns
+    )
+
+
+def _unique_sql(model_sql: str, column: str) -> str:
+    return (
+        f"select {column} as unique_field, count(*) as n_records from ({model_sql}) m "
+        f"where {column} is not null group by 1 having count(*) > 1"
+    )
+
+
+def _accepted_sql(model_sql: str, column: str, values) -> str:
+    return (
+        f"select {column} as value_field, count(*) as n_records from ({model_sql}) m "
+        f"where {column} is not null and {column} not in ({_sql_list(values)}) group by 1"
+    )
+
+
+def _positive_amount_sql(model_sql: str) -> str:
+    return (
+        f"select order_id, sum(amount) as total_amount from ({model_sql}) m "
+        "where order_id is not null group by 1 having sum(amount) < 0"
+    )
+
+
+def _suite_sql(models: dict[str, str], checks) -> str:
+    parts = []
+    for ch in checks:
+        src = f"({models[ch.table]}) m"
+        if ch.kind == "not_null":
+            n = f"(select count(*) from {src} where {ch.column} is null)"
+        elif ch.kind == "unique":
+            n = f"(select count(*) from ({_unique_sql(models[ch.table], ch.column)}) v)"
+        elif ch.kind == "accepted_values":
+            n = f"(select count(*) from ({_accepted_sql(models[ch.table], ch.column, ch.values)}) v)"
+        else:
+            n = f"(select count(*) from ({_positive_amount_sql(models[ch.table])}) v)"
+        parts.append(
+            f"select '{ch.table}' as table_name, '{ch.column}' as column_name, '{ch.kind}' as check_name, "
+            f"{n} as failures, case when {n} = 0 then 'pass' else 'fail' end as status"
+        )
+    return "\nunion all\n".join(parts)
+
+
+def _check_models() -> dict[str, str]:
+    from martforge.operators import marts, staging
+
+    return {
+        "customers": "select id, first_name, last_name from shop_customers",
+        "orders": "select id, user_id, order_date, state, _etl_loaded_at from shop_orders",
+        "stg_customers": staging.STG_CUSTOMERS_SQL,
+        "stg_orders": staging.STG_ORDERS_SQL,
+        "stg_payments": staging.STG_PAYMENTS_SQL,
+        "dim_customers": marts.DIM_CUSTOMERS_SQL,
+        "order_analytics": marts.ORDER_ANALYTICS_SQL,
+    }
+
+
+_M = _check_models()
+
+NOT_NULL_STG_PAYMENTS_SQL = _not_null_sql(
+    _M["stg_payments"],
+    ("payment_id", "order_id", "payment_method", "state", "created_at", "amount", "discount_percent"),
+)
+NOT_NULL_STG_ORDERS_SQL = _not_null_sql(_M["stg_orders"], ("order_id", "customer_id", "order_date", "state"))
+NOT_NULL_STG_CUSTOMERS_SQL = _not_null_sql(_M["stg_customers"], ("customer_id", "first_name", "last_name", "surr_col"))
+NOT_NULL_DIM_CUSTOMERS_SQL = _not_null_sql(
+    _M["dim_customers"], ("customer_id", "first_name", "last_name", "number_of_orders")
+)
+UNIQUE_SURR_COL_SQL = _unique_sql(_M["stg_customers"], "surr_col")
+UNIQUE_ORDER_IDS_SQL = _unique_sql(_M["stg_orders"], "order_id")
+UNIQUE_PAYMENT_IDS_SQL = _unique_sql(_M["stg_payments"], "payment_id")
+UNIQUE_REVENUE_EVENTS_SQL = _unique_sql("select * from revenue", "event_id")
+ACCEPTED_ORDER_STATES_SQL = _accepted_sql(_M["order_analytics"], "state", ACCEPTED_ORDER_STATES)
+ACCEPTED_PAYMENT_METHODS_SQL = _accepted_sql(_M["order_analytics"], "payment_method", ACCEPTED_PAYMENT_METHODS)
+POSITIVE_AMOUNT_SQL = _positive_amount_sql(_M["order_analytics"])
+SOURCE_KEY_CHECKS_SQL = _suite_sql(_M, [c for c in DECLARED_CHECKS if c.table in ("customers", "orders")])
+CHECK_SUITE_SQL = _suite_sql(_M, DECLARED_CHECKS)
+
+SOURCE_FRESHNESS_SQL = "\nunion all\n".join(
+    f"""select '{name}' as source_name, max({col}) as max_loaded_at,
+       timestamp '2026-03-01 00:00:00' as as_of,
+       (epoch_us(timestamp '2026-03-01 00:00:00') - epoch_us(max({col}))) / 1e6 as age_seconds,
+       case when max({col}) is null
+              or epoch_us(timestamp '2026-03-01 00:00:00') - epoch_us(max({col})) > {limit_us}
+            then 'warn' else 'pass' end as status
+from {table}"""
+    for name, table, col, limit_us in (
+        ("orders", "shop_orders", "_etl_loaded_at", 10000 * 86400 * 10**6),
+        ("payment", "payments", "_batched_at", 10000 * 86400 * 10**6),
+        ("revenue", "revenue", "load_timestamp", 6 * 3600 * 10**6),
+        ("trigger_new_orders", "trigger_new_orders", "order_date", 6 * 3600 * 10**6),
+    )
+)

@@ -269,3 +269,5 @@ LATEST_PAYMENTS_SQL_BODY = (
 )
 
 ORDER_ANALYTICS_CURRENT_SQL = _on_latest(marts.ORDER_ANALYTICS_SQL)
+
+DIM_CUSTOMERS_CURRENT_SQL = _on_latest(marts.DIM_CUSTOMERS_SQL)

@@ -266,3 +266,25 @@ def stream_order_analytics(shop: StreamingShop, ws: Workspace) -> DataFrame:
 
     run_to_end(envelope.writeStream.option("checkpointLocation", ws.path("streams", "order_analytics", "checkpoint")).foreachBatch(write))
     return read_table(spark, ws.table(CurrentStateRefresher.REPORT))
+
+
+# DuckDB statements over the raw tables stating what the streamed copies hold
+# once the whole table has been read; the tests compare the streams with them.
+STREAM_REVENUE_FEED_SQL = "select * from revenue"
+STREAM_DOWNSTREAM_ORDERS_SQL = "select * from trigger_new_orders"
+STREAM_REVENUE_DEDUP_SQL = "select distinct * from revenue"
+STREAM_DAILY_REVENUE_SQL = """
+select cast(load_timestamp as date) as load_date, currency, count(*) as events, sum(value) as revenue
+from (select distinct * from revenue) group by 1, 2
+"""
+STREAM_ORDER_STATE_VIOLATIONS_SQL = """
+select state as value_field, count(*) as n_records from shop_orders
+where state is not null
+  and state not in ('placed', 'shipped', 'completed', 'returned', 'return_pending')
+group by 1
+"""
+STREAM_CUSTOMER_ORDER_STATS_SQL = """
+select user_id as customer_id, min(order_date) as first_order_date,
+       max(order_date) as most_recent_order_date, count(id) as number_of_orders
+from shop_orders where user_id is not null group by 1
+"""

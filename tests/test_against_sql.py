@@ -10,7 +10,9 @@ from martforge.jobs import current as current_jobs
 from martforge.jobs import incremental as incremental_jobs
 from martforge.jobs import shop as shop_jobs
 from martforge.jobs import streams as stream_jobs
-from martforge.operators import claims, current, marts, reporting, staging
+from martforge.jobs import checks as check_jobs
+from martforge.operators import claims, current, marts, quality, reporting, staging
+from martforge.streaming import feeds
 
 from conftest import DATA_ROOT, as_bag, duck
 
@@ -48,6 +50,39 @@ CASES = {
     "stream_latest_orders": (stream_jobs.stream_latest_orders_job, current.LATEST_ORDERS_SQL),
     "stream_order_analytics": (stream_jobs.stream_order_analytics_job, reporting.ORDER_ANALYTICS_CURRENT_SQL),
     "stream_provider_claim_totals": (stream_jobs.stream_provider_claim_totals_job, claims.PROVIDER_CLAIM_TOTALS_SQL),
+    "incremental_dim_customers": (incremental_jobs.incremental_dim_customers_job, reporting.DIM_CUSTOMERS_CURRENT_SQL),
+    "not_null_stg_payments": (check_jobs.not_null_stg_payments_job, quality.NOT_NULL_STG_PAYMENTS_SQL),
+    "not_null_stg_orders": (check_jobs.not_null_stg_orders_job, quality.NOT_NULL_STG_ORDERS_SQL),
+    "not_null_stg_customers": (check_jobs.not_null_stg_customers_job, quality.NOT_NULL_STG_CUSTOMERS_SQL),
+    "not_null_dim_customers": (check_jobs.not_null_dim_customers_job, quality.NOT_NULL_DIM_CUSTOMERS_SQL),
+    "unique_surr_col": (check_jobs.unique_surr_col_job, quality.UNIQUE_SURR_COL_SQL),
+    "unique_order_ids": (check_jobs.unique_order_ids_job, quality.UNIQUE_ORDER_IDS_SQL),
+    "unique_payment_ids": (check_jobs.unique_payment_ids_job, quality.UNIQUE_PAYMENT_IDS_SQL),
+    "unique_revenue_events": (check_jobs.unique_revenue_events_job, quality.UNIQUE_REVENUE_EVENTS_SQL),
+    "accepted_order_states": (check_jobs.accepted_order_states_job, quality.ACCEPTED_ORDER_STATES_SQL),
+    "accepted_payment_methods": (check_jobs.accepted_payment_methods_job, quality.ACCEPTED_PAYMENT_METHODS_SQL),
+    "positive_amount": (check_jobs.positive_amount_job, quality.POSITIVE_AMOUNT_SQL),
+    "source_key_checks": (check_jobs.source_key_checks_job, quality.SOURCE_KEY_CHECKS_SQL),
+    "check_suite": (check_jobs.check_suite_job, quality.CHECK_SUITE_SQL),
+    "source_freshness": (check_jobs.source_freshness_job, quality.SOURCE_FRESHNESS_SQL),
+    "descendent": (shop_jobs.descendent_job, shop_jobs.DESCENDENT_SQL),
+    "downstream_orders": (shop_jobs.downstream_orders_job, shop_jobs.DOWNSTREAM_ORDERS_SQL),
+    "source_scan_customers": (shop_jobs.source_scan_customers_job, shop_jobs.SOURCE_SCAN_CUSTOMERS_SQL),
+    "source_scan_orders": (shop_jobs.source_scan_orders_job, shop_jobs.SOURCE_SCAN_ORDERS_SQL),
+    "source_scan_payments": (shop_jobs.source_scan_payments_job, shop_jobs.SOURCE_SCAN_PAYMENTS_SQL),
+    "source_scan_revenue": (shop_jobs.source_scan_revenue_job, shop_jobs.SOURCE_SCAN_REVENUE_SQL),
+    "source_scan_new_orders": (shop_jobs.source_scan_new_orders_job, shop_jobs.SOURCE_SCAN_NEW_ORDERS_SQL),
+    "stream_revenue_feed": (stream_jobs.stream_revenue_feed_job, feeds.STREAM_REVENUE_FEED_SQL),
+    "stream_downstream_orders": (stream_jobs.stream_downstream_orders_job, feeds.STREAM_DOWNSTREAM_ORDERS_SQL),
+    "stream_revenue_dedup": (stream_jobs.stream_revenue_dedup_job, feeds.STREAM_REVENUE_DEDUP_SQL),
+    "stream_daily_revenue": (stream_jobs.stream_daily_revenue_job, feeds.STREAM_DAILY_REVENUE_SQL),
+    "stream_order_state_violations": (
+        stream_jobs.stream_order_state_violations_job,
+        feeds.STREAM_ORDER_STATE_VIOLATIONS_SQL,
+    ),
+    "stream_customer_order_stats": (stream_jobs.stream_customer_order_stats_job, feeds.STREAM_CUSTOMER_ORDER_STATS_SQL),
+    "stream_stg_payments": (stream_jobs.stream_stg_payments_job, staging.STG_PAYMENTS_SQL),
+    "time_spine": (shop_jobs.time_spine_job, marts.TIME_SPINE_SQL),
 }
 
 FOLDERS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, d))]
