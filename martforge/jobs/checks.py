@@ -144,3 +144,16 @@ def source_freshness_job(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_O
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def source_load_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered per load day for each declared source with a load time,
+    to spot missing or doubled deliveries beside the freshness report."""
+    raw = RawTables(spark, tables_dir)
+    parts = [
+        quality.load_volume(raw.source(name), spec.loaded_at, name) for name, spec in SOURCES.items() if spec.loaded_at
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -119,3 +119,8 @@ def orders_without_customer_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Staged orders whose customer is missing or unknown."""
     m = ShopModels(spark, tables_dir)
     return reporting.orders_without_customer(m.stg_orders, m.customers)
+
+
+def current_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's current address with its cleaned comparison form."""
+    return reporting.current_addresses(RawTables(spark, tables_dir)["customer_addresses"])

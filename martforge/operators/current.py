@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str, loaded_at: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``loaded_at``.
+def latest_versions(df: DataFrame, key: str, loaded_at: str, tie_breaks: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``loaded_at``, ties
+    going to the greatest ``tie_breaks`` values in order.
 
-    Rows equal in key and load time are identical, so ties are harmless.
+    Where rows equal in key and load time are identical, ties are harmless.
     ``row_number() = 1`` lets Spark apply a per-partition group limit before
     the shuffle, so a key with many versions is cut down map-side.
     """
-    w = Window.partitionBy(key).orderBy(F.col(loaded_at).desc())
+    order = [F.col(loaded_at).desc()] + [F.col(c).desc() for c in tie_breaks]
+    w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_version_rank", F.row_number().over(w)).where(
         F.col("_version_rank") == 1
     ).drop("_version_rank")

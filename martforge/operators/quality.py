@@ -337,6 +337,15 @@ def conform(df: DataFrame, contract: Contract) -> DataFrame:
 # --- freshness ---------------------------------------------------------------
 
 
+def load_volume(df: DataFrame, loaded_at: Column | str, source_name: str) -> DataFrame:
+    """Rows delivered per calendar day of load time: ``source_name,
+    load_date, rows``; rows without a load time are counted under NULL."""
+    col = F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at
+    return df.groupBy(F.to_date(col).alias("load_date")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(source_name).alias("source_name"), "load_date", "rows"
+    )
+
+
 def freshness(
     df: DataFrame,
     loaded_at: Column | str,
@@ -472,3 +481,13 @@ from {table}"""
         ("trigger_new_orders", "trigger_new_orders", "order_date", 6 * 3600 * 10**6),
     )
 )
+
+SOURCE_LOAD_VOLUME_SQL = "\nunion all\n".join(
+    f"select '{name}' as source_name, cast({col} as date) as load_date, count(*) as rows from {table} group by 2"
+    for name, table, col in (
+        ("orders", "shop_orders", "_etl_loaded_at"),
+        ("payment", "payments", "_batched_at"),
+        ("revenue", "revenue", "load_timestamp"),
+        ("trigger_new_orders", "trigger_new_orders", "order_date"),
+    )
+)

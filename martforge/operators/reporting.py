@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from martforge.functions import cents_to_dollars
-from martforge.operators import marts, staging
+from martforge.operators import current, marts, staging
+from martforge.operators.households import address_form
 from martforge.operators.marts import RETURNED_STATES
 
 
@@ -147,6 +148,22 @@ def customer_return_rates(latest_orders: DataFrame) -> DataFrame:
     )
 
 
+def current_addresses(addresses: DataFrame) -> DataFrame:
+    """Each customer's most recently updated address (ties go to the larger
+    address id) with its cleaned comparison form, for mailing lists and
+    household reports.  Customers without addresses are absent."""
+    latest = current.latest_versions(addresses, "customer_id", "updated_at", ("address_id",))
+    return latest.select(
+        "customer_id",
+        "address_id",
+        "address",
+        "city",
+        "postal_code",
+        "updated_at",
+        address_form("address").alias("address_form"),
+    )
+
+
 def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments whose order id is NULL or names no order, unchanged."""
     ids = orders.select(F.col("id").alias("order_id")).where(F.col("order_id").isNotNull()).distinct()
@@ -271,3 +288,9 @@ LATEST_PAYMENTS_SQL_BODY = (
 ORDER_ANALYTICS_CURRENT_SQL = _on_latest(marts.ORDER_ANALYTICS_SQL)
 
 DIM_CUSTOMERS_CURRENT_SQL = _on_latest(marts.DIM_CUSTOMERS_SQL)
+
+CURRENT_ADDRESSES_SQL = """
+select customer_id, address_id, address, city, postal_code, updated_at from (
+  select *, row_number() over (partition by customer_id order by updated_at desc, address_id desc) as rn
+  from customer_addresses) where rn = 1
+"""

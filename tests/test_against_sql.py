@@ -83,6 +83,7 @@ CASES = {
     "stream_customer_order_stats": (stream_jobs.stream_customer_order_stats_job, feeds.STREAM_CUSTOMER_ORDER_STATS_SQL),
     "stream_stg_payments": (stream_jobs.stream_stg_payments_job, staging.STG_PAYMENTS_SQL),
     "time_spine": (shop_jobs.time_spine_job, marts.TIME_SPINE_SQL),
+    "source_load_volume": (check_jobs.source_load_volume_job, quality.SOURCE_LOAD_VOLUME_SQL),
 }
 
 FOLDERS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, d))]
@@ -97,3 +98,11 @@ def test_query_matches_sql(spark, name, folder):
     want = as_bag(duck(tables).execute(sql).fetchall())
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_current_addresses(spark, folder):
+    tables = os.path.join(DATA_ROOT, folder)
+    got = as_bag(r[:6] for r in current_jobs.current_addresses_job(spark, tables).collect())
+    want = as_bag(duck(tables).execute(reporting.CURRENT_ADDRESSES_SQL).fetchall())
+    assert got == want
