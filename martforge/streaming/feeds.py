@@ -100,13 +100,22 @@ def upsert_each_batch(stream: DataFrame, ws: Workspace, name: str, key: list[str
 class StreamingShop:
     """The raw tables of one folder read as file streams."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, max_files: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        max_files: int | None = None,
+        locations: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = tables_dir.rstrip("/")
         self.max_files = max_files
+        self.locations = dict(locations or {})
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        """Where ``table`` lives: an explicit location (a folder new files
+        land in) or ``<tables_dir>/<table>.parquet``."""
+        return self.locations.get(table, f"{self.root}/{table}.parquet")
 
     def stream(self, table: str) -> DataFrame:
         schema = self.spark.read.parquet(self.path(table)).schema

@@ -168,11 +168,34 @@ def test_stream_latest_orders_ignores_late_older_version(spark):
         schema,
     )
     ws = Workspace.create(spark, "sl")
-    shop_stream = feeds.StreamingShop(spark, os.path.dirname(folder), max_files=1)
-    shop_stream.path = lambda table: folder
+    shop_stream = feeds.StreamingShop(spark, os.path.dirname(folder), max_files=1, locations={"shop_orders": folder})
     got = {r.id: r.state for r in feeds.stream_latest_orders(shop_stream, ws).collect()}
     assert got == {1: "returned", 2: None}
 
 
 def test_raw_tables_reads_folder(spark, sf0001):
     assert RawTables(spark, sf0001).source("orders").columns == ["id", "user_id", "order_date", "state", "_etl_loaded_at"]
+
+
+def test_stateful_stream_restart_keeps_dedup_state_and_counts(spark):
+    folder = tempfile.mkdtemp(prefix="stream-revenue-", dir="/tmp")
+    schema = pa.schema(
+        [("event_id", pa.int64()), ("user_id", pa.int64()), ("sku", pa.string()), ("value", pa.float64()),
+         ("currency", pa.string()), ("properties", pa.string()), ("load_timestamp", pa.timestamp("us"))]
+    )
+
+    def event(i, value, day=1, currency="USD"):
+        return {"event_id": i, "user_id": 1, "sku": "s", "value": value, "currency": currency,
+                "properties": None, "load_timestamp": dt.datetime(2024, 1, day, 10)}
+
+    _write_batches(folder, [[event(1, 10.0), event(2, 5.0)], [event(1, 10.0), event(3, None, currency=None)]], schema)
+    ws = Workspace.create(spark, "sr")
+    shop_stream = feeds.StreamingShop(spark, "/nonexistent", max_files=1, locations={"revenue": folder})
+    first = {(r.load_date, r.currency): (r.events, r.revenue) for r in feeds.stream_daily_revenue(shop_stream, ws).collect()}
+    assert first == {(dt.date(2024, 1, 1), "USD"): (2, 15.0), (dt.date(2024, 1, 1), None): (1, None)}
+    # After a restart, a repeat of event 2 is still a repeat; a new event adds to the day.
+    pq.write_table(
+        pa.Table.from_pylist([event(2, 5.0), event(4, 1.0)], schema=schema), os.path.join(folder, "part-100.parquet")
+    )
+    again = {(r.load_date, r.currency): (r.events, r.revenue) for r in feeds.stream_daily_revenue(shop_stream, ws).collect()}
+    assert again == {(dt.date(2024, 1, 1), "USD"): (3, 16.0), (dt.date(2024, 1, 1), None): (1, None)}
