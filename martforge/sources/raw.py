@@ -12,7 +12,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql import Column
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,9 @@ class SourceSpec:
 
     ``columns`` is None when the declaration lists no columns; the stored
     columns are then taken as they are.  ``loaded_at`` names the load-time
-    column and ``warn_after`` the freshness limit.
+    column and ``warn_after`` the freshness limit.  With
+    ``read_loaded_at_as_timestamp`` a date or text load time is read as a
+    timestamp (an unparseable value fails the job) instead of being refused.
     """
 
     name: str
@@ -29,6 +32,7 @@ class SourceSpec:
     columns: tuple[str, ...] | None
     loaded_at: str | None = None
     warn_after: timedelta | None = None
+    read_loaded_at_as_timestamp: bool = False
 
 
 # The project's declared sources: raw shop tables, the synced revenue feed and
@@ -58,6 +62,7 @@ SOURCES: dict[str, SourceSpec] = {
         None,
         loaded_at="order_date",
         warn_after=timedelta(hours=6),
+        read_loaded_at_as_timestamp=True,
     ),
 }
 
@@ -104,6 +109,8 @@ def read_source(df: DataFrame, spec: SourceSpec) -> DataFrame:
                 raise MissingColumnError(
                     f"source {spec.name!r} has no load-time column {spec.loaded_at!r}"
                 )
+            if spec.read_loaded_at_as_timestamp and isinstance(field.dataType, (DateType, StringType)):
+                return df.withColumn(field.name, _as_timestamp(F.col(field.name), spec))
             if not isinstance(field.dataType, (TimestampNTZType, TimestampType)):
                 raise MissingColumnError(
                     f"source {spec.name!r}: load-time column {spec.loaded_at!r} is "
@@ -116,3 +123,11 @@ def read_source(df: DataFrame, spec: SourceSpec) -> DataFrame:
             f"source {spec.name!r} lacks declared column(s): {', '.join(missing)}"
         )
     return df.select(*[F.col(stored[c.lower()].name).alias(c) for c in spec.columns])
+
+
+def _as_timestamp(value: Column, spec: SourceSpec) -> Column:
+    parsed = F.try_to_timestamp(value.cast("string")).cast(TimestampNTZType())
+    return F.when(
+        value.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit(f"source {spec.name!r}: load time is not a timestamp: "), value.cast("string"))),
+    ).otherwise(parsed)

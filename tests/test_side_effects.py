@@ -81,6 +81,18 @@ def test_read_source_checks_declaration(spark):
         read_source(df.withColumn("ts", F.lit("x")), SourceSpec("r", "r", None, loaded_at="ts"))
 
 
+def test_load_stamped_source_reads_text_time_as_timestamp(spark):
+    spec = SourceSpec("t", "t", None, loaded_at="order_date", read_loaded_at_as_timestamp=True)
+    ok = spark.createDataFrame([(1, "2024-06-03 02:13:47.74053"), (2, None)], "id bigint, order_date string")
+    rows = read_source(ok, spec).collect()
+    assert rows[0].order_date == dt.datetime(2024, 6, 3, 2, 13, 47, 740530) and rows[1].order_date is None
+    bad = spark.createDataFrame([(1, "yesterday")], "id bigint, order_date string")
+    with pytest.raises(Exception, match="not a timestamp"):
+        read_source(bad, spec).collect()
+    with pytest.raises(MissingColumnError):
+        read_source(bad.drop("order_date"), spec)
+
+
 def test_fact_table_rerun_gives_same_rows(spark, sf0001):
     first = shop.fct_orders_job(spark, sf0001).count()
     assert shop.fct_orders_job(spark, sf0001).count() == first
