@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.jobs.shop import ShopModels
 from martforge.operators import current, reporting
 from martforge.sources import RawTables, Workspace, publish_table
+from martforge.sources.state import BucketedTable
 
 
 def upsert_latest(
     spark: SparkSession, ws: Workspace, name: str, incoming: DataFrame, key: str, loaded_at: str
 ) -> DataFrame:
-    """Upsert ``incoming`` into the current-state table ``name`` of ``ws``
-    (created when absent) and return the stored table."""
-    qualified = ws.table(name)
-    existing = spark.table(qualified) if spark.catalog.tableExists(qualified) else None
-    merged = current.merge_latest(existing, incoming, key, loaded_at)
-    return spark.table(publish_table(merged, ws, name))
+    """Upsert ``incoming`` into the bucketed current-state table ``name`` of
+    ``ws`` (created when absent) and return the stored rows."""
+    table = BucketedTable(ws, name, [key])
+    table.upsert(incoming, lambda existing, rows: current.merge_latest(existing, rows, key, loaded_at))
+    return table.read()
 
 
 def latest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.plans import incremental
 from martforge.session import ensure_checkpoint_dir
 from martforge.sources import RawTables, Workspace
+from martforge.sources.state import BucketedTable
 
 
 def incremental_order_analytics_job(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
@@ -19,7 +20,7 @@ def incremental_order_analytics_job(spark: SparkSession, tables_dir: str, runs:
     both = orders.selectExpr("_etl_loaded_at as t").unionByName(payments.selectExpr("_batched_at as t"))
     for cutoff in incremental.default_cutoffs(both, "t", runs):
         incremental.refresh_order_analytics(spark, ws, customers, orders, payments, upto=cutoff)
-    return spark.table(ws.table(incremental.CurrentStateRefresher.REPORT))
+    return BucketedTable(ws, incremental.CurrentStateRefresher.REPORT, ["order_id"]).read()
 
 
 def incremental_dim_customers_job(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
@@ -31,4 +32,4 @@ def incremental_dim_customers_job(spark: SparkSession, tables_dir: str, runs: in
     ws = Workspace.create(spark, "incremental_dim")
     for cutoff in incremental.default_cutoffs(orders, "_etl_loaded_at", runs):
         incremental.refresh_dim_customers(spark, ws, customers, orders, upto=cutoff)
-    return spark.table(ws.table("dim_customers"))
+    return BucketedTable(ws, "dim_customers", ["customer_id"]).read()

@@ -13,6 +13,7 @@ from martforge.operators import claims, current, quality, staging
 from martforge.plans.incremental import CurrentStateRefresher
 from martforge.sources import SOURCES, Workspace, publish_table
 from martforge.sources.raw import read_source
+from martforge.sources.state import BucketedTable, replace_keys
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -76,25 +77,26 @@ def replace_each_batch(
     return ws.table(name)
 
 
-def upsert_each_batch(stream: DataFrame, ws: Workspace, name: str, key: list[str]) -> str:
+def upsert_each_batch(stream: DataFrame, ws: Workspace, name: str, key: list[str]) -> BucketedTable:
     """Run an aggregating stream in update mode and upsert each batch's rows
-    into a stored table by ``key``."""
-    spark = stream.sparkSession
+    into a bucketed table by ``key``; only touched buckets are rewritten."""
+    table = BucketedTable(ws, name, key)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        qualified = ws.table(name)
-        if spark.catalog.tableExists(qualified):
-            kept = spark.table(qualified).join(batch.select(*key), key, "left_anti")
-            publish_table(kept.unionByName(batch), ws, name)
-        else:
-            publish_table(batch, ws, name)
+        table.upsert(batch, replace_keys(key))
 
     run_to_end(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", ws.path("streams", name, "checkpoint"))
         .foreachBatch(write)
     )
-    return ws.table(name)
+    return table
+
+
+def read_bucketed(table: BucketedTable) -> DataFrame:
+    """Read a bucketed table a streaming query's session may have changed."""
+    table.spark.catalog.refreshTable(table.qualified)
+    return table.read()
 
 
 class StreamingShop:
@@ -176,7 +178,7 @@ def stream_customer_order_stats(shop: StreamingShop, ws: Workspace) -> DataFrame
         F.max("order_date").alias("most_recent_order_date"),
         F.count("id").alias("number_of_orders"),
     )
-    return read_table(shop.spark, upsert_each_batch(stats, ws, "customer_order_stats", ["customer_id"]))
+    return read_bucketed(upsert_each_batch(stats, ws, "customer_order_stats", ["customer_id"]))
 
 
 def stream_provider_claim_totals(shop: StreamingShop, ws: Workspace, precision: int = 10) -> DataFrame:
@@ -219,20 +221,19 @@ def stream_revenue_freshness(shop: StreamingShop, ws: Workspace, as_of) -> DataF
 
 
 def stream_latest_orders(shop: StreamingShop, ws: Workspace) -> DataFrame:
-    """Current-state orders upserted batch by batch; an older version arriving
-    late never replaces a newer one."""
-    spark = shop.spark
-    name = "latest_orders"
+    """Current-state orders upserted batch by batch into a bucketed table; an
+    older version arriving late never replaces a newer one."""
+    table = BucketedTable(ws, "latest_orders", ["id"])
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        qualified = ws.table(name)
-        existing = spark.table(qualified) if spark.catalog.tableExists(qualified) else None
-        publish_table(current.merge_latest(existing, batch, "id", "_etl_loaded_at"), ws, name)
+        table.upsert(batch, lambda e, rows: current.merge_latest(e, rows, "id", "_etl_loaded_at"))
 
     run_to_end(
-        shop.source("orders").writeStream.option("checkpointLocation", ws.path("streams", name, "checkpoint")).foreachBatch(write)
+        shop.source("orders")
+        .writeStream.option("checkpointLocation", ws.path("streams", "latest_orders", "checkpoint"))
+        .foreachBatch(write)
     )
-    return read_table(spark, ws.table(name))
+    return read_bucketed(table)
 
 
 ORDER_FIELDS = ("id", "user_id", "order_date", "state", "_etl_loaded_at")
@@ -274,7 +275,7 @@ def stream_order_analytics(shop: StreamingShop, ws: Workspace) -> DataFrame:
             batch.unpersist()
 
     run_to_end(envelope.writeStream.option("checkpointLocation", ws.path("streams", "order_analytics", "checkpoint")).foreachBatch(write))
-    return read_table(spark, ws.table(CurrentStateRefresher.REPORT))
+    return read_bucketed(refresher.report)
 
 
 # DuckDB statements over the raw tables stating what the streamed copies hold

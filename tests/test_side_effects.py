@@ -211,3 +211,29 @@ def test_stateful_stream_restart_keeps_dedup_state_and_counts(spark):
     )
     again = {(r.load_date, r.currency): (r.events, r.revenue) for r in feeds.stream_daily_revenue(shop_stream, ws).collect()}
     assert again == {(dt.date(2024, 1, 1), "USD"): (3, 16.0), (dt.date(2024, 1, 1), None): (1, None)}
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    from martforge.sources.state import BucketedTable, replace_keys
+
+    ws = Workspace.create(spark, "bt")
+    table = BucketedTable(ws, "s", ["id"], buckets=8)
+    table.upsert(spark.range(100).select("id", F.lit(1).alias("v")), replace_keys(["id"]))
+    before = {r.partition: r for r in spark.sql(f"SHOW PARTITIONS {table.qualified}").collect()}
+    files_before = set(spark.table(table.qualified).inputFiles())
+    update = spark.range(3).select("id", F.lit(2).alias("v"))
+    table.upsert(update, replace_keys(["id"]))
+    table.upsert(update, replace_keys(["id"]))
+    rows = {r.id: r.v for r in table.read().collect()}
+    assert len(rows) == 100 and sum(rows.values()) == 103
+    touched = {r[0] for r in update.select(table.bucket()).distinct().collect()}
+    files_after = set(spark.table(table.qualified).inputFiles())
+    kept = {f for f in files_before if not any(f"_bucket={b}/" in f for b in touched)}
+    assert kept <= files_after
+    assert len(before) == 8
+    failing = spark.range(5).select(
+        F.when(F.col("id") == 4, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"), F.lit(3).alias("v")
+    )
+    with pytest.raises(Exception):
+        table.upsert(failing, replace_keys(["id"]), touched_keys=spark.range(5))
+    assert sum(r.v for r in table.read().collect()) == 103
