@@ -11,6 +11,7 @@ round with a reliable checkpoint in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
     appears in ``members``."""
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = members.select(node, *keys).distinct().withColumn("label", F.col(node)).checkpoint()
+    edges = _cut(members.select(node, *keys).distinct().withColumn("label", F.col(node)), None)
     while True:
         key_label = edges.groupBy(*keys).agg(F.min("label").alias("key_label"))
         node_label = (
@@ -39,10 +40,14 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
             .groupBy(node)
             .agg(F.min("key_label").alias("new_label"))
         )
-        updated = (
-            edges.join(node_label, node, "inner")
-            .select(node, *keys, F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved"))
-            .checkpoint()
+        updated = _cut(
+            edges.join(node_label, node, "inner").select(
+                node,
+                *keys,
+                F.least("label", "new_label").alias("label"),
+                (F.col("new_label") < F.col("label")).alias("moved"),
+            ),
+            edges,
         )
         moved = updated.where("moved").limit(1).count()
         edges = updated.drop("moved")
@@ -51,6 +56,17 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
     return edges.groupBy(node).agg(F.min("label").alias("label"))
 
 
+def _cut(df: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Compute ``df`` once, save it to the checkpoint folder and cut its
+    lineage; the previous round's cached copy is released."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return out
+
+
 def household_groups(addresses: DataFrame) -> DataFrame:
     """One row per customer of ``addresses``: ``customer_id, household_id``
     (the smallest customer id of the household) and ``household_size``.
