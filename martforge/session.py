@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for timestamps, adaptive query
-# execution (runtime broadcast choice, partition coalescing and skewed-join
-# splitting) and no web UI.
+# Settings the jobs are designed for: UTC wall clock for timestamps, adaptive
+# query execution (runtime broadcast choice, partition coalescing and
+# skewed-join splitting), streaming state kept in RocksDB so that large
+# deduplication state spills to disk, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -92,3 +92,12 @@ def test_standardize_address_steps_chain(spark):
     assert r.standardized_address_st == "west. street."
     assert r.standardized_address_st_dot == "westreet street."
     assert r.standardized_address_st_dot_no_period == "westreet street"
+
+
+def test_command_line_lists_every_job(capsys):
+    from martforge.cli import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"order_analytics", "check_suite", "run_all_models", "stream_order_analytics"} <= set(jobs)
+    assert main(["--list"]) == 0
+    assert "order_analytics" in capsys.readouterr().out
