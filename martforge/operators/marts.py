@@ -179,10 +179,6 @@ def passthrough(df: DataFrame) -> DataFrame:
     return df.select("*")
 
 
-def typed_null(dtype) -> F.Column:
-    return F.lit(None).cast(dtype)
-
-
 __all__ = [
     "customer_order_stats",
     "daily_orders_returns",
@@ -192,7 +188,6 @@ __all__ = [
     "passthrough",
     "stamp_load",
     "time_spine",
-    "typed_null",
 ]
 
 # DuckDB statements over the raw tables stating what the marts return; the

@@ -23,8 +23,6 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
-    StructField,
-    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -133,16 +131,6 @@ def _stg_checks() -> list[Check]:
 # The project's 31 declared checks over sources and models.
 DECLARED_CHECKS: tuple[Check, ...] = tuple(_stg_checks())
 
-VERDICT_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType()),
-        StructField("column_name", StringType()),
-        StructField("check_name", StringType()),
-        StructField("failures", LongType()),
-    ]
-)
-
-
 def _grouped_failures(df: DataFrame, table: str, checks: list[Check]) -> DataFrame | None:
     """Failure counts of a table's unique and accepted-values checks in one
     grouped aggregate: each row is exploded into (check, value) pairs."""

@@ -27,14 +27,6 @@ def publish_view(df: DataFrame, ws: Workspace, name: str) -> str:
     return f"global_temp.{view}"
 
 
-def read_view(spark: SparkSession, qualified: str) -> DataFrame:
-    return spark.table(qualified)
-
-
-def table_exists(spark: SparkSession, qualified: str) -> bool:
-    return spark.catalog.tableExists(qualified)
-
-
 def publish_table(df: DataFrame, ws: Workspace, name: str, fmt: str = "parquet") -> str:
     """Store ``df`` as table ``name`` of ``ws``, fully replacing older rows.
 

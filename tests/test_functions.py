@@ -2,7 +2,6 @@ from decimal import Decimal
 
 import hashlib
 
-from pyspark.sql import functions as F
 
 from martforge.functions import (
     SURROGATE_KEY_NULL_MARKER,
