@@ -1,6 +1,7 @@
 """Publishing, loading and streaming: what is written, replaced or kept."""
 
 import datetime as dt
+from decimal import Decimal
 import os
 import tempfile
 
@@ -237,3 +238,49 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     with pytest.raises(Exception):
         table.upsert(failing, replace_keys(["id"]), touched_keys=spark.range(5))
     assert sum(r.v for r in table.read().collect()) == 103
+
+
+ORDER_SCHEMA = pa.schema(
+    [("id", pa.int64()), ("user_id", pa.int64()), ("order_date", pa.date32()), ("state", pa.string()),
+     ("_etl_loaded_at", pa.timestamp("us"))]
+)
+PAYMENT_SCHEMA = pa.schema(
+    [("id", pa.int64()), ("order_id", pa.int64()), ("payment_method", pa.string()), ("state", pa.string()),
+     ("amount", pa.int64()), ("created", pa.date32()), ("_batched_at", pa.timestamp("us"))]
+)
+
+
+def test_stream_order_analytics_handles_arrival_order_and_restart(spark):
+    root = tempfile.mkdtemp(prefix="stream-oa-", dir="/tmp")
+    folders = {name: os.path.join(root, name) for name in ("shop_orders", "payments", "shop_customers")}
+    for f in folders.values():
+        os.makedirs(f)
+    pq.write_table(
+        pa.Table.from_pylist([{"id": 1, "first_name": "Ada", "last_name": "L."}],
+                             schema=pa.schema([("id", pa.int64()), ("first_name", pa.string()), ("last_name", pa.string())])),
+        os.path.join(folders["shop_customers"], "c.parquet"),
+    )
+    d, t = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 8)
+
+    def order(i, day, loaded):
+        return {"id": i, "user_id": 1, "order_date": dt.date(2024, 1, day), "state": "placed", "_etl_loaded_at": loaded}
+
+    def payment(i, order_id, cents):
+        return {"id": i, "order_id": order_id, "payment_method": "coupon", "state": "completed", "amount": cents,
+                "created": d, "_batched_at": t}
+
+    # First delivery: order 11 alone, and a payment for order 10, which has not arrived yet.
+    pq.write_table(pa.Table.from_pylist([order(11, 3, t)], schema=ORDER_SCHEMA), os.path.join(folders["shop_orders"], "a.parquet"))
+    pq.write_table(pa.Table.from_pylist([payment(100, 10, 1000)], schema=PAYMENT_SCHEMA), os.path.join(folders["payments"], "a.parquet"))
+    ws = Workspace.create(spark, "soa")
+    shop_stream = feeds.StreamingShop(spark, root, max_files=1, locations=folders)
+    first = {(r.order_id, r.payment_id): (r.amount, r.first_order_date) for r in feeds.stream_order_analytics(shop_stream, ws).collect()}
+    assert first == {(11, None): (None, dt.date(2024, 1, 3))}
+    # After a restart: order 10 arrives, then a payment for order 11.
+    pq.write_table(pa.Table.from_pylist([order(10, 1, t)], schema=ORDER_SCHEMA), os.path.join(folders["shop_orders"], "b.parquet"))
+    pq.write_table(pa.Table.from_pylist([payment(101, 11, 250)], schema=PAYMENT_SCHEMA), os.path.join(folders["payments"], "b.parquet"))
+    second = {(r.order_id, r.payment_id): (r.amount, r.first_order_date) for r in feeds.stream_order_analytics(shop_stream, ws).collect()}
+    assert second == {
+        (10, 100): (Decimal("30.00"), dt.date(2024, 1, 1)),
+        (11, 101): (Decimal("7.50"), dt.date(2024, 1, 1)),
+    }
