@@ -84,6 +84,10 @@ CASES = {
     "stream_stg_payments": (stream_jobs.stream_stg_payments_job, staging.STG_PAYMENTS_SQL),
     "time_spine": (shop_jobs.time_spine_job, marts.TIME_SPINE_SQL),
     "source_load_volume": (check_jobs.source_load_volume_job, quality.SOURCE_LOAD_VOLUME_SQL),
+    "provider_claim_totals_current": (
+        claim_jobs.provider_claim_totals_current_job,
+        claims.PROVIDER_CLAIM_TOTALS_CURRENT_SQL,
+    ),
 }
 
 FOLDERS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_ROOT, d))]
