@@ -118,11 +118,6 @@ def order_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ShopModels(spark, tables_dir).order_analytics
 
 
-def time_spine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The default calendar, 2000-01-01 up to 2027-01-01."""
-    return marts.time_spine(spark)
-
-
 def daily_orders_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day: orders, returned orders, amount and return rate."""
     m = ShopModels(spark, tables_dir)

@@ -82,7 +82,6 @@ CASES = {
     ),
     "stream_customer_order_stats": (stream_jobs.stream_customer_order_stats_job, feeds.STREAM_CUSTOMER_ORDER_STATS_SQL),
     "stream_stg_payments": (stream_jobs.stream_stg_payments_job, staging.STG_PAYMENTS_SQL),
-    "time_spine": (shop_jobs.time_spine_job, marts.TIME_SPINE_SQL),
     "source_load_volume": (check_jobs.source_load_volume_job, quality.SOURCE_LOAD_VOLUME_SQL),
     "provider_claim_totals_current": (
         claim_jobs.provider_claim_totals_current_job,

@@ -207,7 +207,11 @@ def test_claims_report_block(claim_tables):
 
 
 def test_time_spine_excludes_end(spark):
+    from conftest import duck
+
     spine = marts.time_spine(spark)
     assert spine.count() == 9862
+    want = {r[0] for r in duck(".").execute(marts.TIME_SPINE_SQL).fetchall()}
+    assert {r.date_day for r in spine.collect()} == want
     r = spine.agg({"date_day": "min"}).first()[0], spine.agg({"date_day": "max"}).first()[0]
     assert r == (D(2000, 1, 1), D(2026, 12, 31))
