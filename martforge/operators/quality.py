@@ -2,8 +2,9 @@
 
 A check returns its violations as a DataFrame; it fails when that holds any
 row.  ``run_checks`` evaluates many checks and returns one verdict row per
-check, sharing scans: all not-null checks of a table are one aggregate, and
-all unique or accepted-values checks of a table one grouped aggregate.
+check, sharing scans: every table is read once, its rows become (check,
+value) pairs for all of its not-null, unique and accepted-values checks, and
+one grouped aggregate over the pairs of all tables counts the failures.
 Violations never leave the executors; only counts come back.
 """
 
@@ -131,48 +132,48 @@ def _stg_checks() -> list[Check]:
 # The project's 31 declared checks over sources and models.
 DECLARED_CHECKS: tuple[Check, ...] = tuple(_stg_checks())
 
-def _grouped_failures(df: DataFrame, table: str, checks: list[Check]) -> DataFrame | None:
-    """Failure counts of a table's unique and accepted-values checks in one
-    grouped aggregate: each row is exploded into (check, value) pairs."""
+def _check_pairs(df: DataFrame, table: str, checks: list[Check]) -> DataFrame | None:
+    """Every row's contribution to the table's not-null, unique and
+    accepted-values checks as (table, column, check, value) pairs: a NULL
+    marker for a NULL in a not-null column, the value for a unique column,
+    the value for an unlisted accepted-values column."""
     pairs = []
     for ch in checks:
         c = F.col(ch.column)
-        if ch.kind == "unique":
-            keep = c.isNotNull()
+        if ch.kind == "not_null":
+            keep, value = c.isNull(), F.lit(None).cast("string")
+        elif ch.kind == "unique":
+            keep, value = c.isNotNull(), c.cast("string")
+        elif ch.kind == "accepted_values":
+            keep, value = c.isNotNull() & ~c.isin(*ch.values), c.cast("string")
         else:
-            keep = c.isNotNull() & ~c.isin(*ch.values)
+            continue
         pairs.append(
-            F.when(keep, F.struct(F.lit(ch.column).alias("k_col"), F.lit(ch.kind).alias("k_kind"),
-                                  c.cast("string").alias("k_val")))
+            F.when(
+                keep,
+                F.struct(
+                    F.lit(table).alias("table_name"),
+                    F.lit(ch.column).alias("column_name"),
+                    F.lit(ch.kind).alias("check_name"),
+                    value.alias("value"),
+                ),
+            )
         )
     if not pairs:
         return None
-    exploded = df.select(F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("p")).select("p.*")
-    per_value = exploded.groupBy("k_col", "k_kind", "k_val").agg(F.count(F.lit(1)).alias("n"))
-    failing = per_value.where((F.col("k_kind") != "unique") | (F.col("n") > 1))
-    return failing.groupBy("k_col", "k_kind").agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(table).alias("table_name"),
-        F.col("k_col").alias("column_name"),
-        F.col("k_kind").alias("check_name"),
-        F.col("failures"),
-    )
+    return df.select(F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("p")).select("p.*")
 
 
-def _null_failures(df: DataFrame, table: str, checks: list[Check]) -> DataFrame | None:
-    if not checks:
-        return None
-    counts = df.agg(*[F.count_if(F.col(ch.column).isNull()).alias(f"n{i}") for i, ch in enumerate(checks)])
-    rows = F.array(
-        *[
-            F.struct(F.lit(ch.column).alias("column_name"), F.col(f"n{i}").alias("failures"))
-            for i, ch in enumerate(checks)
-        ]
+def _pair_failures(pairs: DataFrame) -> DataFrame:
+    """Failure counts from check pairs: NULL rows for not-null checks,
+    values held more than once for unique checks, unlisted values for
+    accepted-values checks."""
+    per_value = pairs.groupBy("table_name", "column_name", "check_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return counts.select(F.explode(rows).alias("r")).select(
-        F.lit(table).alias("table_name"),
-        "r.column_name",
-        F.lit("not_null").alias("check_name"),
-        F.col("r.failures").cast(LongType()).alias("failures"),
+    failing = per_value.where((F.col("check_name") != "unique") | (F.col("n") > 1))
+    return failing.groupBy("table_name", "column_name", "check_name").agg(
+        F.sum(F.when(F.col("check_name") == "not_null", F.col("n")).otherwise(F.lit(1))).cast(LongType()).alias("failures")
     )
 
 
@@ -195,24 +196,24 @@ def run_checks(
     by_table: dict[str, list[Check]] = {}
     for ch in checks:
         by_table.setdefault(ch.table, []).append(ch)
+    all_pairs: DataFrame | None = None
     for table, chs in by_table.items():
         df = tables[table]
         supplied = [ch for ch in chs if (ch.table, ch.column, ch.kind) in failure_counts]
         rest = [ch for ch in chs if ch not in supplied]
         for ch in supplied:
+            count = failure_counts[(ch.table, ch.column, ch.kind)]
             parts.append(
-                failure_counts[(ch.table, ch.column, ch.kind)].select(
+                count.select(
                     F.lit(ch.table).alias("table_name"),
                     F.lit(ch.column).alias("column_name"),
                     F.lit(ch.kind).alias("check_name"),
-                    F.col(failure_counts[(ch.table, ch.column, ch.kind)].columns[0]).cast(LongType()).alias("failures"),
+                    F.col(count.columns[0]).cast(LongType()).alias("failures"),
                 )
             )
-        nn = _null_failures(df, table, [c for c in rest if c.kind == "not_null"])
-        grouped = _grouped_failures(df, table, [c for c in rest if c.kind in ("unique", "accepted_values")])
-        for p in (nn, grouped):
-            if p is not None:
-                parts.append(p)
+        pairs = _check_pairs(df, table, rest)
+        if pairs is not None:
+            all_pairs = pairs if all_pairs is None else all_pairs.unionByName(pairs)
         for ch in rest:
             if ch.kind == "positive_amount":
                 parts.append(
@@ -223,6 +224,9 @@ def run_checks(
                         F.col("failures"),
                     )
                 )
+    if all_pairs is not None:
+        # One grouped aggregate (one shuffle) serves every pair-based check.
+        parts.append(_pair_failures(all_pairs))
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
