@@ -99,6 +99,11 @@ def read_bucketed(table: BucketedTable) -> DataFrame:
     return table.read()
 
 
+# Files taken per micro-batch, so that a large backlog is worked off in
+# bounded batches rather than one.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 class StreamingShop:
     """The raw tables of one folder read as file streams."""
 
@@ -106,7 +111,7 @@ class StreamingShop:
         self,
         spark: SparkSession,
         tables_dir: str,
-        max_files: int | None = None,
+        max_files: int | None = DEFAULT_FILES_PER_BATCH,
         locations: dict[str, str] | None = None,
     ):
         self.spark = spark
