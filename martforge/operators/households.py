@@ -11,12 +11,11 @@ round with a reliable checkpoint in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import standardize_address_column
-from martforge.session import ensure_checkpoint_dir
+from martforge.session import ensure_checkpoint_dir, materialize
 
 
 def address_form(address: Column | str) -> Column:
@@ -57,14 +56,8 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
 
 
 def _cut(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Compute ``df`` once, save it to the checkpoint folder and cut its
-    lineage; the previous round's cached copy is released."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    if previous is not None:
-        previous.unpersist()
-    return out
+    """Materialise a round and cut its lineage."""
+    return materialize(df)
 
 
 def household_groups(addresses: DataFrame) -> DataFrame:

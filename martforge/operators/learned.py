@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType
 
 from martforge.operators.claims import claims_with_providers
 from martforge.operators.marts import RETURNED_STATES
+from martforge.session import materialize
 
 # Features of the return-risk model, all numeric.
 RETURN_FEATURES = (
@@ -101,7 +102,7 @@ def score_returns(model, features: DataFrame) -> DataFrame:
 
 def return_risk_scores(customers: DataFrame, latest_orders: DataFrame, latest_payments: DataFrame) -> DataFrame:
     """Score every current order's chance of being returned."""
-    features = return_features(customers, latest_orders, latest_payments).checkpoint()
+    features = materialize(return_features(customers, latest_orders, latest_payments))
     return score_returns(fit_return_model(features), features)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: UTC wall clock for timestamps, adaptive
 # query execution (runtime broadcast choice, partition coalescing and
@@ -72,3 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{state_root(spark)}/martforge_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Save ``df`` with a reliable checkpoint in the shared checkpoint folder
+    and return the copy with its lineage cut, so later steps read the saved
+    rows and a lost executor never forces a replay of earlier rounds."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
