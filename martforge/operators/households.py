@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import standardize_address_column
-from martforge.session import ensure_checkpoint_dir, materialize
+from martforge.session import materialize
 
 
 def address_form(address: Column | str) -> Column:
@@ -29,9 +29,7 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
     """Smallest ``node`` of each node's component, where nodes sharing all
     ``keys`` values are linked.  Returns ``node, label`` for every node that
     appears in ``members``."""
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = _cut(members.select(node, *keys).distinct().withColumn("label", F.col(node)), None)
+    edges = materialize(members.select(node, *keys).distinct().withColumn("label", F.col(node)))
     while True:
         key_label = edges.groupBy(*keys).agg(F.min("label").alias("key_label"))
         node_label = (
@@ -39,14 +37,13 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
             .groupBy(node)
             .agg(F.min("key_label").alias("new_label"))
         )
-        updated = _cut(
+        updated = materialize(
             edges.join(node_label, node, "inner").select(
                 node,
                 *keys,
                 F.least("label", "new_label").alias("label"),
                 (F.col("new_label") < F.col("label")).alias("moved"),
-            ),
-            edges,
+            )
         )
         moved = updated.where("moved").limit(1).count()
         edges = updated.drop("moved")
@@ -55,10 +52,6 @@ def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFram
     return edges.groupBy(node).agg(F.min("label").alias("label"))
 
 
-def _cut(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Materialise a round and cut its lineage."""
-    return materialize(df)
-
 
 def household_groups(addresses: DataFrame) -> DataFrame:
     """One row per customer of ``addresses``: ``customer_id, household_id``
