@@ -17,6 +17,7 @@ Packages:
   refreshes
 - ``martforge.streaming``  Structured Streaming versions of the feeds
 - ``martforge.jobs``       runnable jobs taking ``(spark, tables_dir)``
+- ``martforge.cli``        run any job by name from the command line
 """
 
 __version__ = "0.1.0"
