@@ -284,3 +284,43 @@ def test_stream_order_analytics_handles_arrival_order_and_restart(spark):
         (10, 100): (Decimal("30.00"), dt.date(2024, 1, 1)),
         (11, 101): (Decimal("7.50"), dt.date(2024, 1, 1)),
     }
+
+
+def test_project_run_counts_match_each_model(spark, sf0001):
+    from martforge.jobs import shop as shop_jobs
+    from martforge.plans import project
+
+    ws = Workspace.create(spark, "proj")
+    report = {r.relation: (r.materialization, r.row_count) for r in project.run_project(spark, RawTables(spark, sf0001), ws).collect()}
+    expected = {
+        "stg_customers": ("view", shop_jobs.stg_customers_job(spark, sf0001).count()),
+        "stg_orders": ("view", shop_jobs.stg_orders_job(spark, sf0001).count()),
+        "stg_payments": ("view", shop_jobs.stg_payments_job(spark, sf0001).count()),
+        "dim_customers": ("view", shop_jobs.dim_customers_job(spark, sf0001).count()),
+        "fct_orders": ("table", shop_jobs.fct_orders_job(spark, sf0001).count()),
+        "time_spine": ("table", 9862),
+        "trigger_new_orders": ("table", 2),
+        "descendent": ("view", shop_jobs.descendent_job(spark, sf0001).count()),
+        "downstream_orders": ("view", shop_jobs.downstream_orders_job(spark, sf0001).count()),
+    }
+    for name, want in expected.items():
+        assert report[name] == want, name
+    oa = shop_jobs.order_analytics_job(spark, sf0001)
+    has_null_customer = oa.where("customer_id is null").limit(1).count() > 0
+    assert report["order_analytics"] == (("failed", None) if has_null_customer else ("table", oa.count()))
+    # A rerun replaces every table and gives the same report.
+    again = {r.relation: (r.materialization, r.row_count) for r in project.run_project(spark, RawTables(spark, sf0001), ws).collect()}
+    assert again == report
+
+
+def test_claims_report_text_output_holds_the_blocks(spark, sf0001):
+    from martforge.jobs import claims as claim_jobs
+    from martforge.operators import claims as claim_ops
+
+    raw = RawTables(spark, sf0001)
+    report = claim_ops.claims_report(claim_ops.claims_detail(raw["patients"], raw["claims"], raw["providers"]))
+    stored, text_dir = claim_jobs.store_claims_report(report, Workspace.create(spark, "report"))
+    rows = stored.collect()
+    lines = spark.read.text(text_dir).collect()
+    assert len(lines) == 9 * len(rows)
+    assert sum(1 for line in lines if line.value == "-" * 29) == len(rows)
