@@ -188,7 +188,7 @@ def stream_customer_order_stats(shop: StreamingShop, ws: Workspace) -> DataFrame
 
 def stream_provider_claim_totals(shop: StreamingShop, ws: Workspace, precision: int = 10) -> DataFrame:
     """Provider-name claim totals kept current while claims stream in; the
-    provider table is static and bounded, so it is broadcast."""
+    provider table is static and is broadcast after its row-count check."""
     joined = claims.claims_with_providers(shop.stream("claims"), shop.table("providers")).where(
         F.col("provider_name").isNotNull()
     )
