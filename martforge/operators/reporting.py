@@ -71,6 +71,7 @@ def top_customers_by_value(clv: DataFrame, k: int = 100) -> DataFrame:
     smaller id, ranked from 1.  The limit is taken per partition first, so
     only ``k`` rows per partition ever move."""
     top = clv.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc()).limit(k)
+    # The ranking window sees only the k rows kept above.
     w = Window.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc())
     return top.select(
         F.row_number().over(w).cast(IntegerType()).alias("rank"), "customer_id", "lifetime_value"
