@@ -11,8 +11,8 @@ full shingle sets.
 Documents with equal sets are one node from the start.  A band shared by many
 documents never yields all their pairs: each round compares its members with two
 of them only, and documents already linked, directly or through others, are not
-compared again.  When such rounds find no more links, the few members that are
-still apart are compared with all the others.
+compared again.  After some rounds the documents that still share a band with
+another component are compared in blocks, from which only links come out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.textarrays import Block, blocks, mix
@@ -34,6 +34,11 @@ MANTISSA = 10
 # Slack of the estimate, in standard deviations at the threshold.
 SLACK = 6.0
 
+# Rounds in which the members of a band are compared with two of them.
+PIVOT_ROUNDS = 3
+# Documents of a block in the last comparison.
+BLOCK = 64
+
 _MULTIPLIERS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -54,7 +59,7 @@ def shingle_sets(block: Block, width: int) -> list[np.ndarray]:
         if high - low >= width:
             sets.append(np.unique(rolled[low : high - width + 1]))
         else:
-            value = words[low : low + 1].copy()
+            value = words[low : min(low + 1, high)].copy()
             for word in words[low + 1 : high]:
                 value = mix(value * np.uint64(1_000_003) + word)
             sets.append(mix(value + np.uint64(high - low)))
@@ -178,11 +183,11 @@ def _with_component(members: DataFrame, groups: DataFrame) -> DataFrame:
     return now.join(mixed.where("low < high").select("band"), "band")
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each member of a band with the band's least and greatest component's
-    last member: two pairs a member at most, however many share the band."""
+def _pivot_pairs(members: DataFrame, order: Column) -> DataFrame:
+    """Each member of a band with the band's first and last one by ``order``:
+    two pairs a member at most, however many share the band."""
     entry = F.struct("component", "set_key")
-    ends = members.groupBy("band").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+    ends = members.groupBy("band").agg(F.min_by(entry, order).alias("first"), F.max_by(entry, order).alias("last"))
     return (
         members.join(ends, "band")
         .select("set_key", "component", F.explode(F.array("first", "last")).alias("other"))
@@ -192,17 +197,49 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs that no link decides yet: members of different components
-    that share a band and are close enough in size to be similar."""
-    side = lambda name: members.select("band", F.struct("set_key", "component", "n_shingles").alias(name))
-    return (
-        side("x").join(side("y"), "band")
-        .where("x.component < y.component and 2 * least(x.n_shingles, y.n_shingles) > greatest(x.n_shingles, y.n_shingles)")
-        .select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b"))
-        .distinct()
+def _links_left(apart: DataFrame, near: DataFrame, width: int, threshold: float) -> DataFrame:
+    """All links among documents that still share a band with another component.
+
+    Documents tied by shared bands are dealt into blocks of about ``BLOCK``; each
+    pair of blocks is compared in one piece, and only links leave it."""
+    first = apart.groupBy("band").agg(F.min("set_key").alias("first"))
+    tied = connected_components(apart.join(first, "band"), "set_key", "first").toDF("set_key", "cluster")
+    blocks_of = tied.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    member = F.struct("set_key", "component", "text")
+    blocked = materialize(
+        tied.join(blocks_of, "cluster")
+        .join(apart.select("set_key", "component").distinct(), "set_key")
+        .join(near.select("set_key", "text"), "set_key")
+        .groupBy("cluster", F.pmod(F.xxhash64("set_key"), "blocks").alias("block"))
+        .agg(F.collect_list(member).alias("members"))
     )
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(members: list[dict]) -> list[tuple]:
+            texts = pa.array([m["text"] for m in members], pa.string())
+            sets = [s for block in blocks(texts) for s in shingle_sets(block, width)]
+            return [(m["set_key"], m["component"], s) for m, s in zip(members, sets, strict=True)]
+
+        for batch in batches:
+            links = []
+            for row in range(batch.num_rows):
+                left, right = (read(batch.column(c)[row].as_py()) for c in (0, 1))
+                # Shared shingles of one set with all sets of the other block, by one look-up each.
+                every = np.concatenate([s for _, _, s in right])
+                cuts = np.cumsum([0, *(len(s) for _, _, s in right[:-1])])
+                for key, component, shingles in left:
+                    at = np.searchsorted(shingles, every).clip(max=len(shingles) - 1)
+                    shared = np.add.reduceat(shingles[at] == every, cuts, dtype=np.int64)
+                    for (other, apart_from, theirs), n in zip(right, shared.tolist(), strict=True):
+                        if apart_from != component and 100 * n >= round(100 * threshold) * (len(shingles) + len(theirs) - n):
+                            links.append((key, other))
+            columns = zip(*links, strict=True) if links else [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["a", "b"])
+
+    side = lambda name: blocked.select("cluster", F.col("block").alias(f"{name}_block"), F.col("members").alias(name))
+    pairs = side("x").join(side("y"), "cluster").where("x_block <= y_block")
+    return pairs.select("x", "y").mapInArrow(compare, "a binary, b binary")
+
 
 def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
     """``groups`` with the components joined that ``found`` links."""
@@ -246,8 +283,14 @@ def near_duplicates(
     )
 
     groups = near.select(F.col("set_key").alias("node"), F.col("set_key").alias("component"))
-    for pairs in (_pivot_pairs, _pivot_pairs, _open_pairs):
-        found = _confirmed(_likely(pairs(_with_component(members, groups)), near, threshold), near, width, threshold)
+    for number in range(PIVOT_ROUNDS + 1):
+        apart = _with_component(members, groups)
+        # Later rounds choose other members in every band, to meet those still apart with as many as possible.
+        order = F.xxhash64("set_key", F.lit(number), *(["band"] if number > 1 else []))
+        if number < PIVOT_ROUNDS:
+            found = _confirmed(_likely(_pivot_pairs(apart, order), near, threshold), near, width, threshold)
+        else:
+            found = _links_left(apart, near, width, threshold)
         groups = _merged(groups, found)
 
     named = nodes.select("set_key", F.col("doc_id").alias("least")).join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
