@@ -1,17 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-RAW_TABLES = (
-    "shop_customers", "shop_orders", "payments", "revenue", "trigger_new_orders",
-    "customer_addresses", "patients", "providers", "claims", "metadata_table",
-)
-
+from table_helpers import DATA_ROOT
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,22 +31,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(DATA_ROOT, "sf0.001")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"create view {t} as select * from read_parquet('{path}')")
-    return con
-
-
-def norm(row):
-    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
-
-
-def as_bag(rows):
-    from collections import Counter
-
-    return Counter(norm(tuple(r)) for r in rows)

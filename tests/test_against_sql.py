@@ -14,7 +14,7 @@ from martforge.jobs import checks as check_jobs
 from martforge.operators import claims, current, marts, quality, reporting, staging
 from martforge.streaming import feeds
 
-from conftest import DATA_ROOT, as_bag, duck
+from table_helpers import DATA_ROOT, as_bag, duck
 
 CASES = {
     "stg_customers": (shop_jobs.stg_customers_job, staging.STG_CUSTOMERS_SQL),

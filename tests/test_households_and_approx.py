@@ -11,7 +11,7 @@ import pytest
 from martforge.jobs import analysis
 from martforge.operators import households
 
-from conftest import DATA_ROOT, duck
+from table_helpers import DATA_ROOT, duck
 
 
 def brute_force_households(rows):

@@ -207,7 +207,7 @@ def test_claims_report_block(claim_tables):
 
 
 def test_time_spine_excludes_end(spark):
-    from conftest import duck
+    from table_helpers import duck
 
     spine = marts.time_spine(spark)
     assert spine.count() == 9862
