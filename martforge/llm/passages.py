@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,7 +204,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages cut out of their texts; all other bytes stay.
     A document left without any word is dropped, one that had none is kept."""
-    cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("_cuts"))
+    cuts = materialize(passages).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("_cuts"))
     columns = docs.columns
     whole = docs.join(cuts, "doc_id", "left")
 
@@ -217,13 +218,14 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                     begin, end = block.bounds[i : i + 2]
                     own = np.append(starts[bounds[i] : bounds[i + 1]], end)
                     keep = np.ones(end - begin, bool)
-                    for span in batch.column(batch.num_columns - 1)[block.first + i].as_py():
+                    for span in batch.column(batch.num_columns - 1)[block.first + i].as_py() or ():
                         keep[own[span["first_word"]] - begin : own[min(span["end_word"], len(own) - 1)] - begin] = False
                     texts.append(block.data[begin:end][keep].tobytes().decode())
+            whole_texts, uncut = batch.column(text_at), batch.column(batch.num_columns - 1).is_null()
+            texts = pc.if_else(uncut, whole_texts, pa.array(texts, whole_texts.type))
             out = pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.string()) if k == text_at else c for k, c in enumerate(batch.columns[:-1])], batch.schema.names[:-1]
+                [texts if k == text_at else c for k, c in enumerate(batch.columns[:-1])], batch.schema.names[:-1]
             )
-            yield out.filter(pa.array([bool(t.strip()) for t in texts], pa.bool_()))
+            yield out.filter(pc.or_(uncut, pa.array([bool(t and t.strip()) for t in texts.to_pylist()], pa.bool_())))
 
-    untouched = whole.where("_cuts is null").select(columns)
-    return untouched.union(whole.where("_cuts is not null").select(*columns, "_cuts").mapInArrow(cut, docs.schema))
+    return whole.select(*columns, "_cuts").mapInArrow(cut, docs.schema)
