@@ -32,7 +32,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node, component`` for every node that has a link to another node;
+    """``node, component``, one row for every node that has a link to another node;
     ``component`` is the smallest node reachable.  Links may repeat, point
     either way or join a node to itself; those with a NULL end are ignored.
     Nodes can be of any type that Spark can order."""
@@ -47,6 +47,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))
         ).first()
         if mark == seen:
-            return state.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            # Every link now leads to its component's smallest node, which is in no row as ``high``.
+            least = state.select("low", "low").distinct()
+            return state.select("high", "low").union(least).toDF("node", "component")
         seen = mark
         state = materialize(_small_star(_large_star(state)))
