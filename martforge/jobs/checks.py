@@ -66,7 +66,7 @@ def unique_revenue_events_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def accepted_order_states_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order states outside the accepted list in the reporting table; the
     violations replace the stored-failures table on every run."""
-    oa = ShopModels(spark, tables_dir).order_analytics
+    oa = ShopModels(spark, tables_dir).reported_orders
     bad = quality.accepted_values(oa, "state", quality.ACCEPTED_ORDER_STATES)
     ws = Workspace.create(spark, "accepted_states")
     return spark.table(publish_table(bad, ws, "accepted_values_order_analytics_state"))
@@ -74,13 +74,13 @@ def accepted_order_states_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def accepted_payment_methods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment methods outside the accepted list in the reporting table."""
-    oa = ShopModels(spark, tables_dir).order_analytics
+    oa = ShopModels(spark, tables_dir).reported_orders
     return quality.accepted_values(oa, "payment_method", quality.ACCEPTED_PAYMENT_METHODS)
 
 
 def positive_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose summed reporting amount is negative."""
-    return quality.non_negative_total(ShopModels(spark, tables_dir).order_analytics)
+    return quality.non_negative_total(ShopModels(spark, tables_dir).reported_orders)
 
 
 def source_key_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def check_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = ["order_id"] + [
         c.column for c in quality.DECLARED_CHECKS if c.table == "order_analytics" and c.column != "order_id"
     ]
-    oa = spark.table(publish_table(m.order_analytics.select(*checked), ws, "order_analytics_checked"))
+    oa = spark.table(publish_table(m.reported_orders.select(*checked), ws, "order_analytics_checked"))
     stored = spark.table(
         publish_table(
             quality.accepted_values(oa, "state", quality.ACCEPTED_ORDER_STATES),

@@ -16,16 +16,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ByteType,
     DataType,
-    DateType,
     DecimalType,
-    IntegerType,
     LongType,
-    ShortType,
-    StringType,
     TimestampNTZType,
-    TimestampType,
 )
 
 # Accepted values declared for the reporting table.
@@ -248,26 +242,14 @@ def run_checks(
 
 # --- output contract -------------------------------------------------------
 
-_INTEGRAL = (LongType, IntegerType, ShortType, ByteType)
-
-
-def _family(dtype: DataType) -> str:
-    if isinstance(dtype, _INTEGRAL):
-        return "integer"
-    if isinstance(dtype, DecimalType):
-        return "decimal"
-    if isinstance(dtype, StringType):
-        return "string"
-    if isinstance(dtype, DateType):
-        return "date"
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return "timestamp"
-    return dtype.simpleString()
+def _type_name(dtype: DataType) -> str:
+    """The SQL name of a type; a decimal of any precision is ``decimal``."""
+    return "decimal" if isinstance(dtype, DecimalType) else dtype.simpleString()
 
 
 @dataclass(frozen=True)
 class Contract:
-    """Ordered column names with type families, plus not-null columns."""
+    """Ordered column names with types, plus not-null columns."""
 
     columns: tuple[tuple[str, str], ...]
     not_null: tuple[str, ...] = ()
@@ -276,13 +258,13 @@ class Contract:
 # The enforced contract of the reporting table.
 ORDER_ANALYTICS_CONTRACT = Contract(
     columns=(
-        ("order_id", "integer"),
-        ("customer_id", "integer"),
+        ("order_id", "bigint"),
+        ("customer_id", "bigint"),
         ("first_name", "string"),
         ("last_name", "string"),
         ("order_date", "date"),
         ("state", "string"),
-        ("payment_id", "integer"),
+        ("payment_id", "bigint"),
         ("payment_method", "string"),
         ("amount", "decimal"),
         ("created_at", "date"),
@@ -296,13 +278,13 @@ VIOLATION_SCHEMA = "column_name string, problem string, n_rows bigint"
 
 
 def schema_violations(df: DataFrame, contract: Contract) -> list[tuple[str, str, None]]:
-    """Missing columns and type-family mismatches, from the schema alone."""
+    """Missing columns and type mismatches, from the schema alone."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     out = []
-    for name, family in contract.columns:
+    for name, declared in contract.columns:
         if name not in fields:
             out.append((name, "missing", None))
-        elif _family(fields[name]) != family:
+        elif _type_name(fields[name]) != declared:
             out.append((name, "type", None))
     return out
 
