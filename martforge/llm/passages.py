@@ -6,8 +6,9 @@ in several documents is matched with its first occurrence only, the one in the
 document with the smallest id: a passage in thousands of documents gives as many
 matches, not their square.  Matches of two documents that lie in the same order in
 both are chained, with costs for gaps, through a Fenwick tree.  Each chain is then
-aligned word by word on both documents, which finds where the passage begins and
-ends and how much of it agrees.
+aligned word by word on both documents and divided where too much text of the
+document's own stands between, which finds where each passage begins and ends and
+how much of it agrees.
 """
 
 from __future__ import annotations
@@ -96,26 +97,69 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def align(left: np.ndarray, right: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Where a chained passage begins and ends in both documents, and how many
-    of its words agree.  Beyond the outer seeds it goes on as long as agreeing
-    words outweigh the others two to one."""
-    agree = 0
-    for i in range(len(own) - 1):
-        step = min(own[i + 1] - own[i], other[i + 1] - other[i])
-        agree += int((left[own[i] : own[i] + step] == right[other[i] : other[i] + step]).sum())
+def align(left: np.ndarray, right: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The stretch of ``left`` that a chain spans: its first word, whether each of
+    its words agrees with ``right``, and the place in ``right`` it is held against.
+    Beyond the outer seeds it goes on as long as agreeing words outweigh the
+    others two to one."""
 
-    def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    def reach(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         same = a[: len(b)] == b[: len(a)]
         gain = np.cumsum(np.where(same, 1, -2))
-        if not len(gain) or gain.max() <= 0:
-            return 0, 0
-        steps = int(gain.argmax()) + 1
-        return steps, int(same[:steps].sum())
+        return same[: int(gain.argmax()) + 1 if len(gain) and gain.max() > 0 else 0]
 
-    ahead, more = reach(left[own[-1] :], right[other[-1] :])
-    back, less = reach(left[: own[0]][::-1], right[: other[0]][::-1])
-    return int(own[0]) - back, int(own[-1]) + ahead, int(other[0]) - back, int(other[-1]) + ahead, agree + more + less
+    back = reach(left[: own[0]][::-1], right[: other[0]][::-1])[::-1]
+    agree, places = [back], [np.arange(other[0] - len(back), other[0])]
+    # Seeds between two that lie equally far apart in both documents add nothing.
+    turns = np.flatnonzero(np.diff(own - other))
+    ends = np.unique(np.r_[0, turns, turns + 1, len(own) - 1])
+    for i, j in zip(ends, ends[1:], strict=False):
+        a, b = left[own[i] : own[j]], right[other[i] : other[j]]
+        both = min(len(a), len(b))
+        head, tail = a[:both] == b[:both], a[len(a) - both :] == b[len(b) - both :]
+        # Where the gaps differ, words before the cut follow the first seed, those after it lead to the second.
+        cut = int((np.r_[0, np.cumsum(head)] - np.r_[0, np.cumsum(tail)]).argmax())
+        more = len(a) - both
+        agree += [head[:cut], np.zeros(more, bool), tail[cut:]]
+        places += [other[i] + np.arange(cut), np.full(more, other[i] + cut), other[j] - both + np.arange(cut, both)]
+    ahead = reach(left[own[-1] :], right[other[-1] :])
+    return int(own[0]) - len(back), np.concatenate([*agree, ahead]), np.concatenate([*places, other[-1] + np.arange(len(ahead))])
+
+
+def pieces(agree: np.ndarray, min_words: int, similarity: float, loss: float = 2.0) -> list[tuple[int, int]]:
+    """The parts of an aligned stretch that are passages by themselves.
+
+    Each is a stretch that no longer one outweighs, with a gain of 1 for a word
+    that agrees and a ``loss`` for one that doesn't.  Where too few of its words
+    agree, it is divided again with a higher loss."""
+    edges = np.r_[0, np.flatnonzero(np.diff(agree)) + 1, len(agree)]
+    found: list[tuple[float, float, int, int]] = []
+    total = 0.0
+    for start, end in zip(edges.tolist(), edges[1:].tolist(), strict=False):
+        before, total = total, total + (end - start) * (1 if agree[start] else -loss)
+        if total < before:
+            continue
+        # Join with the nearest earlier one that begins lower, if this one ends higher.
+        low, high, at = before, total, len(found) - 1
+        while at >= 0:
+            if found[at][0] >= low:
+                at -= 1
+            elif found[at][1] < high:
+                low, start = found[at][0], found[at][2]
+                del found[at:]
+                at -= 1
+            else:
+                break
+        found.append((low, high, start, end))
+    out = []
+    for _, _, start, end in found:
+        if end - start >= min_words:
+            part = agree[start:end]
+            if part.sum() >= similarity * len(part):
+                out.append((start, end))
+            else:
+                out += [(start + a, start + b) for a, b in pieces(part, min_words, similarity, loss * 1.25)]
+    return out
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -186,9 +230,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                     own, other = np.frombuffer(raw, np.int32).reshape(-1, 2).T
                     if own[-1] + SEED > len(left) or other[-1] + SEED > len(right):
                         continue  # another row with the same id
-                    start, end, source_start, _, agree = align(left, right, own, other)
-                    if end - start >= min_words and agree >= similarity * (end - start):
-                        out.append((doc, start, end, source, source_start, agree / (end - start)))
+                    first, agree, places = align(left, right, own, other)
+                    for start, end in pieces(agree, min_words, similarity):
+                        out.append((doc, first + start, first + end, source, int(places[start]), float(agree[start:end].mean())))
             columns = zip(*out, strict=True) if out else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
