@@ -4,8 +4,12 @@ Seeds are runs of five words, of which each document keeps the smallest hash in
 every window of sixteen, so any repeat of twenty words has a seed.  A seed found
 in several documents is matched with its first occurrence only, the one in the
 document with the smallest id: a passage in thousands of documents gives as many
-matches, not their square.  Matches of two documents that lie in the same order in
-both are chained, with costs for gaps, through a Fenwick tree.  Each chain is then
+matches, not their square.  Parts of a passage may occur earlier in other documents
+than the whole does, so where a document has nothing but common seeds for the length
+of a passage, every run of that length is matched with its first occurrence too: an
+exact repeat always finds a document that has all of it.
+
+Matches of two documents that lie in the same order in both are chained, with costs for gaps, through a Fenwick tree.  Each chain is then
 aligned word by word on both documents and divided where too much text of the
 document's own stands between, which finds where each passage begins and ends and
 how much of it agrees.
@@ -162,6 +166,52 @@ def pieces(agree: np.ndarray, min_words: int, similarity: float, loss: float = 2
     return out
 
 
+def common_runs(words: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of each run of ``length`` words that may occur in another
+    document too, by the places of the seeds that do."""
+    places = np.unique(places)
+    groups = np.split(places, np.flatnonzero(np.diff(places) > WINDOW) + 1)
+    hashes, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for group in groups:
+        # A repeat has a seed in each of its windows, so at most fifteen words before the first and after the last.
+        start, end = max(0, int(group[0]) - WINDOW + 1), min(len(words), int(group[-1]) + SEED + WINDOW - 1)
+        if group[-1] - group[0] < length - SEED - 2 * (WINDOW - 1) or end - start < length:
+            continue
+        value = np.zeros(end - start - length + 1, np.uint64)
+        for step in range(length):
+            value = value * np.uint64(0x9E3779B97F4A7C15) + words[start + step : end - length + 1 + step]
+        hashes.append(mix(value))
+        at.append(np.arange(start, end - length + 1))
+    return np.concatenate(hashes), np.concatenate(at)
+
+
+def joined_runs(own: np.ndarray, other: np.ndarray, length: int) -> list[np.ndarray]:
+    """Matched runs of ``length`` words as chains of two seeds: runs that overlap
+    alike in both documents are one, and of the rest only those stay that are
+    needed to reach every word, however often a text says the same."""
+    order = np.lexsort((own, own - other))
+    own, other = own[order], other[order]
+    new = np.flatnonzero((np.diff(own - other) != 0) | (np.diff(own) > length)) + 1
+    first, last = np.r_[0, new], np.r_[new - 1, len(own) - 1]
+    order = np.argsort(own[first], kind="stable")
+    first, last = first[order], last[order]
+    starts, ends = own[first].tolist(), (own[last] + length).tolist()
+    kept, done, i = [], -1, 0
+    while i < len(starts):
+        best = -1
+        while i < len(starts) and starts[i] <= done:
+            if ends[i] > max(done, ends[best] if best >= 0 else 0):
+                best = i
+            i += 1
+        if best >= 0:
+            kept.append(best)
+            done = ends[best]
+        elif i < len(starts):
+            done = starts[i]
+    tail = length - SEED
+    return [np.array([[own[first[k]], other[first[k]]], [own[last[k]] + tail, other[last[k]] + tail]]) for k in kept]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """``doc_id, first_word, end_word, source_id, source_word, similarity`` for
     every passage of at least ``min_words`` words that a document of ``docs``
@@ -172,6 +222,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     that come from different ones may overlap.  Texts that are NULL, empty or
     shorter than a passage, and rows without an id, are in no row; a passage that
     only one document has, however often, is no repeat.
+
+    Exact repeats are all found.  One with edited words may be missed if its seeds
+    occur first in documents that have only parts of it.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
 
@@ -187,9 +240,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     first = found.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last_id")
     )
+    common = materialize(found.join(first.where("last_id > source_id").drop("last_id"), "seed").drop("seed"))
     matches = (
-        found.join(first.where("last_id > source_id").drop("last_id"), "seed")
-        .where("doc_id > source_id")
+        common.where("doc_id > source_id")
         .groupBy("doc_id", "source_id")
         .agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
     )
@@ -214,10 +267,65 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 words, bounds, _, _ = _words(block)
                 short = (words >> np.uint64(32)).astype(np.uint32)
                 rows = [short[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.rows), pa.array(rows, pa.binary())], ["doc_id", "words"])
+                ids, places = (batch.column(c).slice(block.first, block.rows) for c in (0, 2))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(rows, pa.binary()), places], ["doc_id", "words", "places"])
 
-    involved = chained.select("doc_id").union(chained.select("source_id")).distinct()
-    spelled = materialize(texts.join(involved, "doc_id").mapInArrow(spell, "doc_id long, words binary"))
+    length = max(min_words, SEED)
+    # Documents with so many common seeds close together that a passage may lie there.
+    near = common.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for places in batch.column(1):
+                places = places.values.to_numpy()
+                cuts = np.r_[0, np.flatnonzero(np.diff(places) > WINDOW) + 1, len(places)]
+                keep.append(bool((places[cuts[1:] - 1] - places[cuts[:-1]]).max() >= length - SEED - 2 * (WINDOW - 1)))
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    near = near.mapInArrow(stretch, "doc_id long, places array<int>")
+    involved = chained.select("doc_id").union(chained.select("source_id")).distinct().join(near, "doc_id", "full")
+    spelled = materialize(texts.join(involved, "doc_id").mapInArrow(spell, "doc_id long, words binary, places array<int>"))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                runs = [
+                    common_runs(np.frombuffer(w.as_py(), np.uint32).astype(np.uint64), p.values.to_numpy(), length)
+                    for w, p in zip(part.column(1), part.column(2), strict=True)
+                ]
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(runs)), [len(h) for h, _ in runs])))
+                hashes, places = (np.concatenate([r[k] for r in runs]) for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places, pa.int32())], ["run", "doc_id", "place"])
+
+    # Read twice rather than saved: a row for each word takes more room than the texts.
+    runs = spelled.where("places is not null").mapInArrow(spread, "run long, doc_id long, place int")
+    first_run = runs.groupBy("run").agg(
+        F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last_id")
+    )
+    repeats = (
+        runs.join(first_run.where("last_id > source_id").drop("last_id"), "run")
+        .where("doc_id > source_id")
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
+    )
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for pairs in batch.column(2):
+                own, other = (pairs.values.field(k).to_numpy() for k in (0, 1))
+                rows.append([c.astype(np.int32).tobytes() for c in joined_runs(own, other, length)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(pa.binary()))], ["doc_id", "source_id", "chains"])
+
+    exact = repeats.mapInArrow(join_runs, "doc_id long, source_id long, chains array<binary>")
+    chained = (
+        chained.withColumn("exact", F.lit(False))
+        .union(exact.withColumn("exact", F.lit(True)))
+        .groupBy("doc_id", "source_id")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("exact", "chains"))).getField("chains")).alias("chains"))
+    )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "first_word", "end_word", "source_id", "source_word", "similarity"]
@@ -226,18 +334,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             out = []
             for doc, source, kept, left, right in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 left, right = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
+                known: list[tuple[int, int]] = []
                 for raw in kept:
                     own, other = np.frombuffer(raw, np.int32).reshape(-1, 2).T
                     if own[-1] + SEED > len(left) or other[-1] + SEED > len(right):
                         continue  # another row with the same id
+                    if any(start <= own[0] and own[-1] + SEED <= end for start, end in known):
+                        continue
                     first, agree, places = align(left, right, own, other)
                     for start, end in pieces(agree, min_words, similarity):
+                        known.append((first + start, first + end))
                         out.append((doc, first + start, first + end, source, int(places[start]), float(agree[start:end].mean())))
             columns = zip(*out, strict=True) if out else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return (
-        chained.join(spelled, "doc_id")
+        chained.join(spelled.select("doc_id", "words"), "doc_id")
         .join(spelled.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words")), "source_id")
         .select("doc_id", "source_id", "chains", "words", "source_words")
         .mapInArrow(confirm, "doc_id long, first_word long, end_word long, source_id long, source_word long, similarity double")
