@@ -39,9 +39,10 @@ def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return low.hashes(starts, ends), bounds
 
 
-def _sequences(words: np.ndarray) -> np.ndarray:
-    """Hashes of each run of ``SEQUENCE`` words, or of all words if fewer."""
-    length = min(SEQUENCE, len(words))
+def _sequences(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of each run of ``length`` words; none if there are fewer."""
+    if len(words) < length:
+        return np.zeros(0, np.uint64)
     value = words[: len(words) - length + 1].copy()
     for step in range(1, length):
         value = mix(value * np.uint64(1_000_003) + words[step : len(words) - length + 1 + step])
@@ -60,12 +61,14 @@ class ItemIndex:
     most: np.ndarray
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    runs: list[int]
     longest: int
 
     @classmethod
     def build(cls, ids: list, texts: list[str]) -> ItemIndex:
         """Index items that have a word.  The last third of an item's words counts
-        as its answer, the rest as its question."""
+        as its answer, the rest as its question; either has three words at least, so
+        those of a short item overlap, and an item of one or two words is both."""
         kept, items = [], []
         for block in blocks(pa.array(texts, pa.string())):
             words, bounds = _words(block)
@@ -83,15 +86,17 @@ class ItemIndex:
         weights = (weights / np.maximum(weights.sum(0, keepdims=True), 1e-9)).astype(np.float32)
         padded = np.pad(weights, ((0, 0), (0, -len(items) % ITEM_BLOCK)))
         block_most = padded.reshape(len(terms), -1, ITEM_BLOCK).max(2) if len(items) else padded
-        cut = [max(1, len(w) - len(w) // 3) for w in items]
+        runs = [min(SEQUENCE, len(w)) for w in items]
+        cut = [len(w) - len(w) // 3 for w in items]
         return cls(
             kept,
             terms,
             weights,
             block_most,
             weights.max(1) if len(items) else np.zeros(0, np.float32),
-            [np.unique(_sequences(w[:c])) for w, c in zip(items, cut, strict=True)],
-            [np.unique(_sequences(w[c:] if c < len(w) else w)) for w, c in zip(items, cut, strict=True)],
+            [np.unique(_sequences(w[: max(c, n)], n)) for w, c, n in zip(items, cut, runs, strict=True)],
+            [np.unique(_sequences(w[min(c, len(w) - n) :], n)) for w, c, n in zip(items, cut, runs, strict=True)],
+            runs,
             int(size.max()) if len(size) else 0,
         )
 
@@ -141,10 +146,10 @@ class ItemIndex:
         passed = np.flatnonzero(scores >= threshold)
         if not len(passed):
             return
-        sequences = _sequences(words)
+        sequences = {n: _sequences(words, n) for n in {self.runs[items[k]] for k in passed}}
         for k in passed:
             item = int(items[k])
-            shares = [float(np.isin(part, sequences).mean()) for part in (self.questions[item], self.answers[item])]
+            shares = [float(np.isin(part, sequences[self.runs[item]]).mean()) for part in (self.questions[item], self.answers[item])]
             value = (float(scores[k]), *shares)
             if min(shares) >= overlap and value > best.get((text, item), (0.0,)):
                 best[text, item] = value
@@ -157,7 +162,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
 
     ``threshold`` is the share of an item's best BM25 score that a passage must
     reach, ``overlap`` the share of three-word sequences of the question, and of
-    the answer, that it must repeat.  NULL and empty texts on either side are in
+    the answer, that it must repeat; one of up to four words must be there whole.  NULL and empty texts on either side are in
     no row.  Rows that repeat an id are searched each; items that repeat are
     found each.
     """
