@@ -114,7 +114,7 @@ def _descend(nodes: DataFrame, levels: list[DataFrame], tops: DataFrame, arity:
             *kept, F.concat(beside, "_above").cast(PATH_TYPE).alias("path"), *carried
         )
         if height:
-            above = below.withColumnRenamed("place", "_parent").unionByName(starting(height))
+            above = materialize(below.withColumnRenamed("place", "_parent").unionByName(starting(height)))
     alone = nodes.where("total = 1").join(starting(0).drop("_parent"), "tree")
     return below.unionByName(alone) if levels else alone
 
