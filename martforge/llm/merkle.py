@@ -19,6 +19,10 @@ from martforge.session import materialize
 
 PATH_TYPE = "array<struct<left:binary,right:binary>>"
 
+# The driver holds a copy of every table that Spark broadcasts, and each level is
+# joined several times, so only levels with up to so many nodes may be broadcast.
+SMALL_LEVEL = 3000
+
 
 def record_digest(*fields: Column | str) -> Column:
     """SHA-256 of a record, as bytes.  Every field counts with its length, and NULL
@@ -62,7 +66,7 @@ def numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
     return dealt.join(ranges, [tree, "_part"]).select(*rows.columns, (F.col("_at") + F.col("_shift")).alias("place"), "total")
 
 
-def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
+def _with_siblings(nodes: DataFrame, arity: int, small: bool) -> DataFrame:
     """``nodes`` with ``left`` and ``right``: the digests before and after each in its run."""
     none = F.unhex(F.lit(""))
     slot = F.col("place") % arity
@@ -70,6 +74,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     linked = nodes
     for step in range(1, arity):
         others = nodes.select("tree", F.col("place").alias("_place"), F.col("digest").alias(f"_digest{step}"))
+        others = others if small else others.hint("merge")
         linked = linked.withColumn("_place", sibling_place(F.col("place"), step, arity)).join(others, ["tree", "_place"], "left").drop("_place")
         # Those found by going round the end of the run come before the node.
         found = F.coalesce(f"_digest{step}", none)
@@ -81,12 +86,13 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """All levels of the trees of ``nodes`` (``tree, place, total, digest``), and
     their tops: ``tree, digest, height``."""
-    largest = nodes.agg(F.max("total")).first()[0] or 1
+    largest, count = nodes.agg(F.coalesce(F.max("total"), F.lit(1)), F.count(F.lit(1))).first()
     levels: list[DataFrame] = []
     tops = nodes.where("total = 1").select("tree", "digest", F.lit(0).alias("height"))
     while largest > 1:
-        linked = materialize(_with_siblings(nodes.where("total > 1"), arity))
+        linked = materialize(_with_siblings(nodes.where("total > 1"), arity, count <= SMALL_LEVEL))
         levels.append(linked)
+        count = linked.where(F.col("place") % arity == 0).count()
         nodes = linked.where(F.col("place") % arity == 0).select(
             "tree",
             F.floor(F.col("place") / arity).alias("place"),
@@ -108,6 +114,7 @@ def _descend(nodes: DataFrame, levels: list[DataFrame], tops: DataFrame, arity:
     above = starting(len(levels))
     for height in reversed(range(len(levels))):
         own = levels[height].withColumn("_parent", F.floor(F.col("place") / arity))
+        own = own if above.count() <= SMALL_LEVEL else own.hint("merge")
         kept = nodes.columns if height == 0 else ["tree", "place"]
         beside = F.array(F.struct("left", "right"))
         below = own.join(above.withColumnRenamed("path", "_above"), ["tree", "_parent"]).select(
