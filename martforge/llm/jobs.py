@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, decontaminate, language, neardup, pages, passages, quality, shards, simhash, toxicity
+from martforge.llm import bpe, decontaminate, language, neardup, pages, passages, quality, ranking, shards, simhash, toxicity
 from martforge.llm.labelled import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -84,3 +84,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= CUT).cast("int").alias("predicted")
     )
+
+
+def benchmark_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, by their terms."""
+    return ranking.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
