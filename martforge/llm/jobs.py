@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, decontaminate, language, neardup, pages, passages, quality, ranking, shards, simhash, toxicity
+from martforge.llm import bpe, decontaminate, identifiers, language, neardup, pages, passages, quality, ranking, shards, simhash, toxicity
 from martforge.llm.labelled import fold
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -89,3 +89,16 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents most like each benchmark item, by their terms."""
     return ranking.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def identifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal identifiers of all documents: how many plain ones of each kind, a digest
+    of their places, and the places of all, disguised ones included."""
+    found = identifiers.find_identifiers(_table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda span: ~span["disguised"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
