@@ -100,5 +100,8 @@ def identifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
-    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in identifiers.KINDS]
     return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
