@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: UTC wall clock for timestamps, adaptive
@@ -80,3 +82,15 @@ def materialize(df: DataFrame) -> DataFrame:
     rows and a lost executor never forces a replay of earlier rounds."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder in the shared folder and return it read back.
+
+    Like ``materialize``, but the copy's plan is a plain scan.  A checkpoint still
+    knows the plan it came from, which grows with every step of a job that joins its
+    own earlier results again and again.  Rows may come back in another order.
+    """
+    folder = f"{state_root(df.sparkSession)}/martforge/stored/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
