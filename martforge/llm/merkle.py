@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.session import materialize
+from martforge.session import materialize, stored
 
 PATH_TYPE = "array<struct<left:binary,right:binary>>"
 
@@ -90,7 +90,7 @@ def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     levels: list[DataFrame] = []
     tops = nodes.where("total = 1").select("tree", "digest", F.lit(0).alias("height"))
     while largest > 1:
-        linked = materialize(_with_siblings(nodes.where("total > 1"), arity, count <= SMALL_LEVEL))
+        linked = stored(_with_siblings(nodes.where("total > 1"), arity, count <= SMALL_LEVEL))
         levels.append(linked)
         count = linked.where(F.col("place") % arity == 0).count()
         nodes = linked.where(F.col("place") % arity == 0).select(
@@ -121,7 +121,7 @@ def _descend(nodes: DataFrame, levels: list[DataFrame], tops: DataFrame, arity:
             *kept, F.concat(beside, "_above").cast(PATH_TYPE).alias("path"), *carried
         )
         if height:
-            above = materialize(below.withColumnRenamed("place", "_parent").unionByName(starting(height)))
+            above = stored(below.withColumnRenamed("place", "_parent").unionByName(starting(height)))
     alone = nodes.where("total = 1").join(starting(0).drop("_parent"), "tree")
     return below.unionByName(alone) if levels else alone
 
@@ -143,15 +143,15 @@ def merkle_manifest(
     leaves = docs.select(
         F.coalesce(F.concat(F.lit("+"), name), F.lit("")).alias("tree"), F.col(key).alias("key"), record_digest(*fields).alias("digest")
     )
-    leaves = materialize(numbered(materialize(leaves), "tree", ["key", "digest"]))
+    leaves = stored(numbered(stored(leaves), "tree", ["key", "digest"]))
     levels, tops = _climb(leaves, arity)
     groups = tops.select(F.lit("").alias("tree"), F.col("tree").alias("member"), "digest", F.col("height").alias("own_height"))
-    groups = materialize(numbered(materialize(groups), "tree", ["member"]))
+    groups = stored(numbered(stored(groups), "tree", ["member"]))
     group_levels, root = _climb(groups, arity)
     root = root.select("tree", "height", F.array().cast(PATH_TYPE).alias("path"), F.col("digest").alias("root"))
     placed = _descend(groups, group_levels, root, arity, ["root"])
     placed = placed.select(F.col("member").alias("tree"), F.col("own_height").alias("height"), "path", F.col("digest").alias("subroot"), "root")
-    found = _descend(leaves, levels, materialize(placed), arity, ["subroot", "root"])
+    found = _descend(leaves, levels, stored(placed), arity, ["subroot", "root"])
     return found.select(F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", "path")
 
 
