@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import standardize_address
 from martforge.jobs.shop import ShopModels
-from martforge.operators import approx, claims, households
+from martforge.operators import approx, claims, current, households
 from martforge.sources import RawTables
 
 
@@ -30,6 +30,12 @@ def customer_household_groups_job(spark: SparkSession, tables_dir: str) -> DataF
     return households.household_groups(RawTables(spark, tables_dir)["customer_addresses"])
 
 
+def household_claims_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insurance claims per household, for patients who live at a customer's address."""
+    raw = RawTables(spark, tables_dir)
+    return households.household_claims(raw["customer_addresses"], raw["patient_addresses"], current.latest_claims(raw["claims"]))
+
+
 def approx_daily_distinct_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers ordering on each order date."""
     orders = ShopModels(spark, tables_dir).stg_orders

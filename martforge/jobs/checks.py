@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,3 +159,13 @@ def source_load_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stale_sources_alert_job(
+    spark: SparkSession, tables_dir: str, first: str = "2024-01-01 00:00:00", last: str = "2025-02-28 23:00:00", every_hours: int = 1
+) -> DataFrame:
+    """Which declared sources were stale at each moment of a schedule, and for how long."""
+    raw = RawTables(spark, tables_dir)
+    sources = {name: (raw.source(name), spec.loaded_at, spec.warn_after) for name, spec in SOURCES.items() if spec.loaded_at}
+    moments = dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last)
+    return quality.stale_moments(sources, *moments, dt.timedelta(hours=every_hours))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.jobs.shop import ShopModels
-from martforge.operators import current, reporting
+from martforge.operators import activity, campaigns, changes, current, marts, reporting, settlements
 from martforge.sources import RawTables, Workspace, publish_table
 from martforge.sources.state import BucketedTable
 
@@ -124,3 +127,37 @@ def orders_without_customer_job(spark: SparkSession, tables_dir: str) -> DataFra
 def current_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's current address with its cleaned comparison form."""
     return reporting.current_addresses(RawTables(spark, tables_dir)["customer_addresses"])
+
+
+def rolling_customer_activity_job(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Per calendar day: orders, active customers and dollars of the last ``days`` days."""
+    return activity.rolling_customer_activity(CurrentModels(spark, tables_dir).order_totals, marts.time_spine(spark), days)
+
+
+def order_analytics_change_feed_job(spark: SparkSession, tables_dir: str, since: str = "2024-07-01 00:00:00") -> DataFrame:
+    """What to insert, update and delete in a copy of the current reporting table that
+    was taken at ``since``."""
+    m = ShopModels(spark, tables_dir)
+    moment = F.lit(dt.datetime.fromisoformat(since)).cast("timestamp_ntz")
+
+    def report(orders: DataFrame, payments: DataFrame) -> DataFrame:
+        return reporting.order_analytics_current(m.customers, current.latest_orders(orders), current.latest_payments(payments))
+
+    before = report(m.orders.where(F.col("_etl_loaded_at") <= moment), m.payment.where(F.col("_batched_at") <= moment))
+    return changes.row_changes(before, report(m.orders, m.payment), ["order_id", "payment_id"])
+
+
+def settlement_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that the processor did not settle, or not as they should be."""
+    return settlements.settlement_reconciliation(CurrentModels(spark, tables_dir).payments, RawTables(spark, tables_dir)["payment_settlements"])
+
+
+def daily_settlement_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day: dollars collected, dollars settled and the balance still owed."""
+    settled = RawTables(spark, tables_dir)["payment_settlements"]
+    return settlements.daily_settlement_balance(CurrentModels(spark, tables_dir).payments, settled, marts.time_spine(spark))
+
+
+def campaign_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per channel, campaign and currency."""
+    return campaigns.campaign_revenue(RawTables(spark, tables_dir).source("revenue"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -320,6 +320,49 @@ def load_volume(df: DataFrame, loaded_at: Column | str, source_name: str) -> Dat
     )
 
 
+def stale_moments(
+    sources: dict[str, tuple[DataFrame, str, dt.timedelta]], first: dt.datetime, last: dt.datetime, every: dt.timedelta
+) -> DataFrame:
+    """The moments from ``first`` to ``last`` at which a source was stale: ``as_of,
+    source_name, max_loaded_at, stale_since, stale_seconds``.
+
+    ``sources`` gives each name's rows, load-time column and limit.  At a moment only
+    what was loaded by then counts; a source is stale when its latest load is older
+    than the limit, or when it has none (then the last three columns are NULL).  Each
+    table is scanned once: its latest load in every interval goes to the moment that
+    ends the interval, and a running maximum carries it on.
+    """
+    spark = next(iter(sources.values()))[0].sparkSession
+    micro = dt.timedelta(microseconds=1)
+    step = every // micro
+    start = F.lit(first).cast(TimestampNTZType())
+    loads, names = [], []
+    for name, (df, loaded_at, limit) in sources.items():
+        load = F.col(loaded_at).cast(TimestampNTZType())
+        late = F.timestamp_diff("MICROSECOND", start, load)
+        interval = F.when(late <= 0, 0).otherwise(F.call_function("div", late - 1, F.lit(step)) + 1).cast("bigint")
+        loads.append(df.groupBy(interval.alias("interval")).agg(F.max(load).alias("loaded")).select(F.lit(name).alias("source_name"), "interval", "loaded"))
+        names.append((name, limit // micro))
+    found = loads[0]
+    for more in loads[1:]:
+        found = found.union(more)
+    moments = spark.range((last - first) // every + 1).select(F.col("id").alias("interval"))
+    schedule = moments.join(F.broadcast(spark.createDataFrame(names, "source_name string, limit bigint")))
+    # As many rows for each source as the schedule has moments.
+    so_far = Window.partitionBy("source_name").orderBy("interval").rowsBetween(Window.unboundedPreceding, 0)
+    known = schedule.join(found, ["source_name", "interval"], "left").select(
+        F.timestamp_add("MICROSECOND", F.col("interval") * step, start).alias("as_of"),
+        "source_name",
+        F.max("loaded").over(so_far).alias("max_loaded_at"),
+        "limit",
+    )
+    since = F.timestamp_add("MICROSECOND", F.col("limit"), F.col("max_loaded_at"))
+    overdue = F.timestamp_diff("MICROSECOND", F.col("stale_since"), F.col("as_of"))
+    return known.withColumn("stale_since", since).where(F.col("max_loaded_at").isNull() | (overdue > 0)).select(
+        "as_of", "source_name", "max_loaded_at", "stale_since", (overdue / F.lit(1_000_000.0)).alias("stale_seconds")
+    )
+
+
 def freshness(
     df: DataFrame,
     loaded_at: Column | str,
@@ -465,3 +508,20 @@ SOURCE_LOAD_VOLUME_SQL = "\nunion all\n".join(
         ("trigger_new_orders", "trigger_new_orders", "order_date"),
     )
 )
+
+# For every hour of 2024 and the two months after it.
+STALE_SOURCES_ALERT_SQL = """
+with loads as (
+  select 'orders' as source_name, _etl_loaded_at as t, interval 10000 day as lim from shop_orders
+  union all select 'payment', _batched_at, interval 10000 day from payments
+  union all select 'revenue', load_timestamp, interval 6 hour from revenue
+  union all select 'trigger_new_orders', order_date, interval 6 hour from trigger_new_orders),
+limits(source_name, lim) as (values ('orders', interval 10000 day), ('payment', interval 10000 day),
+                                    ('revenue', interval 6 hour), ('trigger_new_orders', interval 6 hour)),
+moments as (select m as as_of, source_name, lim
+            from range(timestamp '2024-01-01', timestamp '2025-03-01', interval 1 hour) r(m), limits),
+known as (select m.as_of, m.source_name, l.t as max_loaded_at, l.t + m.lim as stale_since
+          from moments m asof left join loads l on m.source_name = l.source_name and m.as_of >= l.t)
+select as_of, source_name, max_loaded_at, stale_since, epoch_us(as_of - stale_since) / 1e6 as stale_seconds
+from known where max_loaded_at is null or as_of > stale_since
+"""

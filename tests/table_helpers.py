@@ -9,7 +9,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 RAW_TABLES = (
     "shop_customers", "shop_orders", "payments", "revenue", "trigger_new_orders",
-    "customer_addresses", "patients", "providers", "claims", "metadata_table",
+    "customer_addresses", "patients", "providers", "claims", "metadata_table", "payment_settlements", "patient_addresses",
 )
 
 

@@ -11,7 +11,7 @@ from martforge.jobs import incremental as incremental_jobs
 from martforge.jobs import shop as shop_jobs
 from martforge.jobs import streams as stream_jobs
 from martforge.jobs import checks as check_jobs
-from martforge.operators import claims, current, marts, quality, reporting, staging
+from martforge.operators import activity, campaigns, claims, current, marts, quality, reporting, settlements, staging
 from martforge.streaming import feeds
 
 from table_helpers import DATA_ROOT, as_bag, duck
@@ -82,6 +82,11 @@ CASES = {
     ),
     "stream_customer_order_stats": (stream_jobs.stream_customer_order_stats_job, feeds.STREAM_CUSTOMER_ORDER_STATS_SQL),
     "stream_stg_payments": (stream_jobs.stream_stg_payments_job, staging.STG_PAYMENTS_SQL),
+    "rolling_customer_activity": (current_jobs.rolling_customer_activity_job, activity.ROLLING_CUSTOMER_ACTIVITY_SQL),
+    "settlement_reconciliation": (current_jobs.settlement_reconciliation_job, settlements.SETTLEMENT_RECONCILIATION_SQL),
+    "daily_settlement_balance": (current_jobs.daily_settlement_balance_job, settlements.DAILY_SETTLEMENT_BALANCE_SQL),
+    "campaign_revenue": (current_jobs.campaign_revenue_job, campaigns.CAMPAIGN_REVENUE_SQL),
+    "stale_sources_alert": (check_jobs.stale_sources_alert_job, quality.STALE_SOURCES_ALERT_SQL),
     "source_load_volume": (check_jobs.source_load_volume_job, quality.SOURCE_LOAD_VOLUME_SQL),
     "provider_claim_totals_current": (
         claim_jobs.provider_claim_totals_current_job,
