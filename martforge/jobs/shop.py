@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import format_dollars
-from martforge.operators import marts, staging
+from martforge.operators import marts, staging, view_queries
 from martforge.sources import RawTables, Workspace, publish_table, publish_view
-from martforge.sources.publish import register_external
-from martforge.sources.raw import SOURCES, read_source
 
 
 class ShopModels:
@@ -65,9 +63,17 @@ class ShopModels:
         return marts.order_analytics(self.fct_orders, self.dim_customers)
 
 
-def _published_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _published_view(spark: SparkSession, query: str, name: str) -> DataFrame:
     ws = Workspace.create(spark, name)
-    return spark.table(publish_view(df, ws, name))
+    return spark.table(publish_view(ws, name, query))
+
+
+def dim_customers_query(raw: RawTables, orders_seen: str = "") -> str:
+    """The customer dimension over the raw tables' files as SQL; ``orders_seen`` may
+    add a condition on the order rows."""
+    customers = view_queries.stg_customers(f"({raw.source_query('customers')})")
+    orders = view_queries.stg_orders(f"({raw.source_query('orders')}) {orders_seen}")
+    return view_queries.dim_customers(f"({customers})", f"({orders})")
 
 
 def _stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -77,37 +83,31 @@ def _stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def stg_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged customers, published as a view."""
-    return _published_view(spark, ShopModels(spark, tables_dir).stg_customers, "stg_customers")
+    query = view_queries.stg_customers(f"({RawTables(spark, tables_dir).source_query('customers')})")
+    return _published_view(spark, query, "stg_customers")
 
 
 def stg_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged orders, published as a view."""
-    return _published_view(spark, ShopModels(spark, tables_dir).stg_orders, "stg_orders")
+    query = view_queries.stg_orders(f"({RawTables(spark, tables_dir).source_query('orders')})")
+    return _published_view(spark, query, "stg_orders")
 
 
 def stg_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged payments, published as a view."""
-    return _published_view(spark, ShopModels(spark, tables_dir).stg_payments, "stg_payments")
+    query = view_queries.stg_payments(f"({RawTables(spark, tables_dir).source_query('payment')})")
+    return _published_view(spark, query, "stg_payments")
 
 
 def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension, published as a view."""
-    return _published_view(spark, ShopModels(spark, tables_dir).dim_customers, "dim_customers")
+    return _published_view(spark, dim_customers_query(RawTables(spark, tables_dir)), "dim_customers")
 
 
 def publish_dim_customers_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the customer dimension as a view over catalog tables that point
-    at the raw files, so later writes to those tables show on the next read."""
-    ws = Workspace.create(spark, "dim_view")
-    raw = RawTables(spark, tables_dir)
-    raw_schema = ws.subschema("raw")
-    cust = register_external(spark, raw_schema, "shop_customers", raw.path("shop_customers"))
-    orders = register_external(spark, raw_schema, "shop_orders", raw.path("shop_orders"))
-    dim = marts.dim_customers(
-        staging.stg_customers(read_source(spark.table(cust), SOURCES["customers"])),
-        staging.stg_orders(read_source(spark.table(orders), SOURCES["orders"])),
-    )
-    return spark.table(publish_view(dim, ws, "dim_customers"))
+    """Publish the customer dimension as a view of the catalog, which later sessions can
+    read and which shows what has been added to the raw tables since."""
+    return dim_customers_job(spark, tables_dir)
 
 
 def fct_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,16 +133,12 @@ def daily_orders_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def descendent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revenue feed unchanged, published as a view."""
-    raw = RawTables(spark, tables_dir)
-    return _published_view(spark, marts.passthrough(raw.source("revenue")), "descendent")
+    return _published_view(spark, RawTables(spark, tables_dir).source_query("revenue"), "descendent")
 
 
 def downstream_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load-stamped order batches unchanged, published as a view."""
-    raw = RawTables(spark, tables_dir)
-    return _published_view(
-        spark, marts.passthrough(raw.source("trigger_new_orders")), "downstream_orders"
-    )
+    return _published_view(spark, RawTables(spark, tables_dir).source_query("trigger_new_orders"), "downstream_orders")
 
 
 STAMP_SPLIT_DATE = "2022-01-01"

@@ -48,9 +48,9 @@ def rolling_customer_activity(order_totals: DataFrame, spine: DataFrame, days: i
         .union(changes(visitors, days, customers=-F.col("ending")))
     )
     # What happened before the calendar begins counts on its first day.
-    first = spine.agg(F.min("date_day").alias("first"))
+    first = F.lit(spine.agg(F.min("date_day")).first()[0])
     sums = [F.sum(c).alias(c) for c in ("orders", "customers", "amount")]
-    per_day = moves.join(F.broadcast(first)).groupBy(F.greatest("day", "first").alias("date_day")).agg(*sums)
+    per_day = moves.groupBy(F.greatest(F.col("day"), first).alias("date_day")).agg(*sums)
     # One row for each day of the calendar, whatever the number of orders.
     so_far = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
 

@@ -342,12 +342,12 @@ def stale_moments(
         late = F.timestamp_diff("MICROSECOND", start, load)
         interval = F.when(late <= 0, 0).otherwise(F.call_function("div", late - 1, F.lit(step)) + 1).cast("bigint")
         loads.append(df.groupBy(interval.alias("interval")).agg(F.max(load).alias("loaded")).select(F.lit(name).alias("source_name"), "interval", "loaded"))
-        names.append((name, limit // micro))
+        names.append(F.struct(F.lit(name).alias("source_name"), F.lit(limit // micro).cast("bigint").alias("limit")))
     found = loads[0]
     for more in loads[1:]:
         found = found.union(more)
-    moments = spark.range((last - first) // every + 1).select(F.col("id").alias("interval"))
-    schedule = moments.join(F.broadcast(spark.createDataFrame(names, "source_name string, limit bigint")))
+    schedule = spark.range((last - first) // every + 1).select(F.col("id").alias("interval"), F.explode(F.array(*names)).alias("source"))
+    schedule = schedule.select("interval", "source.*")
     # As many rows for each source as the schedule has moments.
     so_far = Window.partitionBy("source_name").orderBy("interval").rowsBetween(Window.unboundedPreceding, 0)
     known = schedule.join(found, ["source_name", "interval"], "left").select(

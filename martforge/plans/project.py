@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from martforge.operators import marts, staging
+from martforge.operators import marts, view_queries
 from martforge.sources import RawTables, Workspace, publish_table, publish_view
 from martforge.sources.contract import publish_checked
 
@@ -32,23 +32,20 @@ def run_project(
     its contract holds; otherwise it is reported as ``failed`` and any older
     table is left as it was.  Row counts are computed when the result is read.
     """
-    customers, orders, payments = raw.source("customers"), raw.source("orders"), raw.source("payment")
+    sources = {name: f"({raw.source_query(name)})" for name in ("customers", "orders", "payment")}
     views = {
-        "stg_customers": staging.stg_customers(customers),
-        "stg_orders": staging.stg_orders(orders),
-        "stg_payments": staging.stg_payments(payments),
+        "stg_customers": view_queries.stg_customers(sources["customers"]),
+        "stg_orders": view_queries.stg_orders(sources["orders"]),
+        "stg_payments": view_queries.stg_payments(sources["payment"]),
+        "dim_customers": view_queries.dim_customers(ws.table("stg_customers"), ws.table("stg_orders")),
+        "descendent": raw.source_query("revenue"),
+        "downstream_orders": raw.source_query("trigger_new_orders"),
     }
-    published: list[tuple[str, str, str | None]] = []
-    for name, df in views.items():
-        published.append((name, "view", publish_view(df, ws, name)))
-    stg_c = spark.table(published[0][2])
-    stg_o = spark.table(published[1][2])
-    stg_p = spark.table(published[2][2])
-    dim_name = publish_view(marts.dim_customers(stg_c, stg_o), ws, "dim_customers")
-    published.append(("dim_customers", "view", dim_name))
+    published: list[tuple[str, str, str | None]] = [(name, "view", publish_view(ws, name, query)) for name, query in views.items()]
+    stg_o, stg_p = spark.table(ws.table("stg_orders")), spark.table(ws.table("stg_payments"))
     fct_name = publish_table(marts.fct_orders(stg_o, stg_p), ws, "fct_orders")
     published.append(("fct_orders", "table", fct_name))
-    oa = marts.order_analytics(spark.table(fct_name), spark.table(dim_name))
+    oa = marts.order_analytics(spark.table(fct_name), spark.table(ws.table("dim_customers")))
     violations = publish_checked(spark, oa, ws, "order_analytics")
     if violations.isEmpty():
         published.append(("order_analytics", "table", ws.table("order_analytics")))
@@ -59,14 +56,6 @@ def run_project(
         spark.createDataFrame([(i,) for i in STAMPED_ORDER_IDS], "id bigint"), column="order_date", at=stamp_at
     )
     published.append(("trigger_new_orders", "table", publish_table(stamped, ws, "trigger_new_orders")))
-    published.append(("descendent", "view", publish_view(marts.passthrough(raw.source("revenue")), ws, "descendent")))
-    published.append(
-        (
-            "downstream_orders",
-            "view",
-            publish_view(marts.passthrough(raw.source("trigger_new_orders")), ws, "downstream_orders"),
-        )
-    )
     parts = []
     for relation, kind, name in published:
         if name is None:

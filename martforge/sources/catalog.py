@@ -1,8 +1,9 @@
-"""Per-run catalog schema and storage folder.
+"""Catalog schemas with a storage folder of their own.
 
-Jobs with side effects (stored tables, views, stream checkpoints) work inside
-a fresh schema whose files live under the session's shared state folder, so
-repeated or concurrent runs never see each other's rows.
+Jobs with side effects (stored tables, views, stream checkpoints) work inside a
+schema whose files live under the session's shared state folder.  A named one is
+continued by every later run that opens it; a fresh one keeps repeated or
+concurrent runs from seeing each other's rows.
 """
 
 from __future__ import annotations
@@ -27,20 +28,22 @@ class Workspace:
 
     @classmethod
     def create(cls, spark: SparkSession, prefix: str = "run") -> Workspace:
-        name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-        root = f"{state_root(spark)}/martforge/{name}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{root}/catalog'")
-        return cls(spark, name, root)
+        """A fresh schema, named after ``prefix``."""
+        return cls.open(spark, f"{prefix}_{uuid.uuid4().hex[:12]}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str) -> Workspace:
+        """The schema ``name`` as earlier runs left it, or a new one.  Its folder is the
+        one that the catalog knows, whatever the session's state folder is by now."""
+        if not spark.catalog.databaseExists(name):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{state_root(spark)}/martforge/{name}/catalog'")
+        location = spark.catalog.getDatabase(name).locationUri.rstrip("/")
+        return cls(spark, name, location.removesuffix("/catalog"))
 
     def table(self, name: str) -> str:
         """Fully qualified, quoted name of a relation in this schema."""
         return f"{quote(self.schema)}.{quote(name)}"
 
-    def view(self, name: str) -> str:
-        """Name of a view of this workspace in the application-wide view
-        namespace, readable from every session of the application."""
-        return f"{self.schema}__{name}"
-
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

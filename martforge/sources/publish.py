@@ -1,6 +1,6 @@
 """Publishing results as views or stored tables.
 
-``publish_view`` stores no rows: readers see the defining plan evaluated over
+``publish_view`` stores no rows: readers see the defining query evaluated over
 the current sources.  ``publish_table`` writes every row to a new versioned
 folder first and only then points the catalog table at it, so a job that
 fails while writing leaves the earlier table readable and unchanged.
@@ -15,16 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.sources.catalog import Workspace, quote
 
 
-def publish_view(df: DataFrame, ws: Workspace, name: str) -> str:
-    """Publish ``df`` as an application-wide view and return its name.
+def publish_view(ws: Workspace, name: str, query: str) -> str:
+    """Publish the SQL ``query`` as view ``name`` of ``ws`` and return its qualified name.
 
-    The view keeps the plan, not the rows; changes written to its source
-    tables through Spark show on the next read.  Publishing again replaces
-    the definition.
+    The view is an entry of the catalog: every session that shares the catalog can
+    read it, also after this one has ended.  It stores no rows and looks its sources
+    up on every read, so it shows files that any program has added.  Publishing again
+    replaces the definition.
     """
-    view = ws.view(name)
-    df.createOrReplaceGlobalTempView(view)
-    return f"global_temp.{view}"
+    ws.spark.sql(f"CREATE OR REPLACE VIEW {ws.table(name)} AS {query}")
+    return ws.table(name)
+
+
+def append_rows(df: DataFrame, ws: Workspace, name: str) -> str:
+    """Add the rows of ``df`` to table ``name`` of ``ws``, made on first use, and
+    return its qualified name.  Columns are matched by name."""
+    df.write.mode("append").saveAsTable(ws.table(name))
+    return ws.table(name)
 
 
 def publish_table(df: DataFrame, ws: Workspace, name: str, fmt: str = "parquet") -> str:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Column
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
+from martforge.sources.catalog import quote
+
 
 @dataclass(frozen=True)
 class SourceSpec:
@@ -88,6 +90,21 @@ class RawTables:
         spec = SOURCES[name]
         return read_source(self.table(spec.table), spec)
 
+    def source_query(self, name: str) -> str:
+        """SQL that reads a declared source like ``source``, which checks its columns
+        first.  It names the files' folder, not the files, so a view over it shows
+        those added later."""
+        spec = SOURCES[name]
+        stored = {f.name.lower(): f for f in self.table(spec.table).schema.fields}
+        columns = []
+        for declared in self.source(name).schema.fields:
+            field = stored[declared.name.lower()]
+            column = quote(field.name)
+            if field.dataType != declared.dataType:
+                column = f"cast({column} as {declared.dataType.simpleString()})"
+            columns.append(f"{column} as {quote(declared.name)}")
+        return f"select {', '.join(columns)} from parquet.{quote(self.path(spec.table))}"
+
 
 class MissingColumnError(ValueError):
     """A declared column or load-time field is absent from the stored table."""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from martforge.operators import claims, current, quality, staging
@@ -35,25 +36,28 @@ def read_table(spark: SparkSession, qualified: str) -> DataFrame:
     return spark.table(qualified)
 
 
-def run_to_end(writer) -> None:
-    """Start a query that processes everything available now, then stops."""
-    query = writer.trigger(availableNow=True).start()
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def append_stream(stream: DataFrame, ws: Workspace, name: str) -> str:
-    """Append a stream to a Parquet folder with exactly-once commits; returns
-    the folder."""
-    out = ws.path("streams", name, "data")
-    run_to_end(
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Start a query that processes everything available now, then stops."""
+    _finish(writer.trigger(availableNow=True).start())
+
+
+def append_stream(stream: DataFrame, ws: Workspace, name: str) -> DataFrame:
+    """Append what a stream has to offer by now to table ``name`` of ``ws``, each row
+    once, and return the table.  A later run goes on where the last one ended."""
+    writer = (
         stream.writeStream.format("parquet")
-        .option("path", out)
+        .option("path", ws.path("streams", name, "data"))
         .option("checkpointLocation", ws.path("streams", name, "checkpoint"))
         .outputMode("append")
     )
-    return out
+    _finish(writer.trigger(availableNow=True).toTable(ws.table(name)))
+    return read_table(ws.spark, ws.table(name))
 
 
 def replace_each_batch(
@@ -138,17 +142,17 @@ class StreamingShop:
 
 def stream_revenue_feed(shop: StreamingShop, ws: Workspace) -> DataFrame:
     """Every revenue row appended to a table exactly once."""
-    return shop.spark.read.parquet(append_stream(shop.source("revenue"), ws, "revenue_feed"))
+    return append_stream(shop.source("revenue"), ws, "revenue_feed")
 
 
 def stream_downstream_orders(shop: StreamingShop, ws: Workspace) -> DataFrame:
     """Every load-stamped order row appended downstream exactly once."""
-    return shop.spark.read.parquet(append_stream(shop.source("trigger_new_orders"), ws, "downstream_orders"))
+    return append_stream(shop.source("trigger_new_orders"), ws, "downstream_orders")
 
 
 def stream_stg_payments(shop: StreamingShop, ws: Workspace) -> DataFrame:
     """Payments staged batch by batch into an appended table."""
-    return shop.spark.read.parquet(append_stream(staging.stg_payments(shop.source("payment")), ws, "stg_payments"))
+    return append_stream(staging.stg_payments(shop.source("payment")), ws, "stg_payments")
 
 
 def stream_revenue_dedup(shop: StreamingShop, ws: Workspace) -> DataFrame:
@@ -157,7 +161,7 @@ def stream_revenue_dedup(shop: StreamingShop, ws: Workspace) -> DataFrame:
     Without a watermark the set of seen event ids is kept in state for good;
     that is what makes a repeat days later still a repeat."""
     deduped = shop.source("revenue").dropDuplicates(["event_id"])
-    return shop.spark.read.parquet(append_stream(deduped, ws, "revenue_dedup"))
+    return append_stream(deduped, ws, "revenue_dedup")
 
 
 def stream_daily_revenue(shop: StreamingShop, ws: Workspace) -> DataFrame:
@@ -188,7 +192,7 @@ def stream_customer_order_stats(shop: StreamingShop, ws: Workspace) -> DataFrame
 
 def stream_provider_claim_totals(shop: StreamingShop, ws: Workspace, precision: int = 10) -> DataFrame:
     """Provider-name claim totals kept current while claims stream in; the
-    provider table is static and is broadcast after its row-count check."""
+    provider table is static."""
     joined = claims.claims_with_providers(shop.stream("claims"), shop.table("providers")).where(
         F.col("provider_name").isNotNull()
     )

@@ -8,10 +8,12 @@ import pytest
 from martforge.jobs import claims as claim_jobs
 from martforge.jobs import current as current_jobs
 from martforge.jobs import incremental as incremental_jobs
+from martforge.jobs import scheduled as scheduled_jobs
 from martforge.jobs import shop as shop_jobs
 from martforge.jobs import streams as stream_jobs
 from martforge.jobs import checks as check_jobs
 from martforge.operators import activity, campaigns, claims, current, marts, quality, reporting, settlements, staging
+from martforge.plans import validated
 from martforge.streaming import feeds
 
 from table_helpers import DATA_ROOT, as_bag, duck
@@ -82,6 +84,7 @@ CASES = {
     ),
     "stream_customer_order_stats": (stream_jobs.stream_customer_order_stats_job, feeds.STREAM_CUSTOMER_ORDER_STATS_SQL),
     "stream_stg_payments": (stream_jobs.stream_stg_payments_job, staging.STG_PAYMENTS_SQL),
+    "publish_validated_orders": (scheduled_jobs.publish_validated_orders_job, validated.VALIDATED_ORDERS_SQL),
     "rolling_customer_activity": (current_jobs.rolling_customer_activity_job, activity.ROLLING_CUSTOMER_ACTIVITY_SQL),
     "settlement_reconciliation": (current_jobs.settlement_reconciliation_job, settlements.SETTLEMENT_RECONCILIATION_SQL),
     "daily_settlement_balance": (current_jobs.daily_settlement_balance_job, settlements.DAILY_SETTLEMENT_BALANCE_SQL),

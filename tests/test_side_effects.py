@@ -9,13 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from table_helpers import as_bag
 
 from martforge.jobs import loading, shop
-from martforge.operators import marts, staging
+from martforge.operators import marts
 from martforge.sources import RawTables, Workspace, publish_table, publish_view
 from martforge.sources.contract import publish_checked
 from martforge.sources.loader import load_tables, qualify
-from martforge.sources.publish import register_external
 from martforge.sources.raw import MissingColumnError, SourceSpec, read_source
 from martforge.streaming import feeds
 
@@ -49,27 +49,19 @@ def test_contract_breach_leaves_old_table(spark):
     assert spark.table(ws.table("oa")).first().customer_id == 2
 
 
-def test_view_reflects_source_changes(spark, tmp_path):
+def test_later_session_reads_the_view_and_sees_added_files(spark, tmp_path):
     ws = Workspace.create(spark, "v")
-    raw_schema = ws.subschema("raw")
-    cust = str(tmp_path / "c")
-    orders = str(tmp_path / "o")
-    spark.createDataFrame([(1, "A", "B")], "id bigint, first_name string, last_name string").write.parquet(cust)
-    spark.createDataFrame(
-        [(10, 1, dt.date(2024, 1, 1), "placed", dt.datetime(2024, 1, 1))],
-        "id bigint, user_id bigint, order_date date, state string, _etl_loaded_at timestamp_ntz",
-    ).write.parquet(orders)
-    c = register_external(spark, raw_schema, "customers", cust)
-    o = register_external(spark, raw_schema, "orders", orders)
-    dim = marts.dim_customers(staging.stg_customers(spark.table(c)), staging.stg_orders(spark.table(o)))
-    view = publish_view(dim, ws, "dim")
+    orders = "id bigint, user_id bigint, order_date date, state string, _etl_loaded_at timestamp_ntz"
+    spark.createDataFrame([(1, "A", None)], "id bigint, first_name string, last_name string").write.parquet(str(tmp_path / "shop_customers.parquet"))
+    spark.createDataFrame([(10, 1, dt.date(2024, 1, 1), "placed", dt.datetime(2024, 1, 1))], orders).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    view = publish_view(ws, "dim", shop.dim_customers_query(RawTables(spark, str(tmp_path))))
     assert spark.table(view).first().number_of_orders == 1
-    spark.createDataFrame(
-        [(11, 1, dt.date(2024, 2, 1), "placed", dt.datetime(2024, 2, 1))],
-        "id bigint, user_id bigint, order_date date, state string, _etl_loaded_at timestamp_ntz",
-    ).write.insertInto(o)
-    again = spark.newSession().table(view).first()
-    assert (again.number_of_orders, again.most_recent_order_date) == (2, dt.date(2024, 2, 1))
+    # A program other than Spark adds a file to the orders' folder.
+    rows = {"id": [11], "user_id": [1], "order_date": [dt.date(2024, 2, 1)], "state": ["placed"], "_etl_loaded_at": [dt.datetime(2024, 2, 1)]}
+    pq.write_table(pa.table(rows), tmp_path / "shop_orders.parquet" / "added.parquet")
+    for session in (spark, spark.newSession()):
+        again = session.table(view).first()
+        assert (again.number_of_orders, again.most_recent_order_date) == (2, dt.date(2024, 2, 1))
 
 
 def test_read_source_checks_declaration(spark):
@@ -156,12 +148,14 @@ def test_stream_restart_neither_loses_nor_doubles(spark):
     spark_schema = spark.read.parquet(folder).schema
     stream = feeds.read_stream(spark, folder, spark_schema, max_files=1)
     out = feeds.append_stream(stream, ws, "copy")
-    assert spark.read.parquet(out).count() == 3
+    assert out.count() == 3
     # A restart with the same checkpoint after a new file lands copies only the new rows.
     pq.write_table(pa.Table.from_pylist([{"id": 3, "order_date": t}], schema=schema), os.path.join(folder, "part-100.parquet"))
     stream = feeds.read_stream(spark, folder, spark_schema, max_files=1)
-    feeds.append_stream(stream, ws, "copy")
-    assert sorted(r.id for r in spark.read.parquet(out).collect()) == [1, 1, 2, 3]
+    again = feeds.append_stream(stream, ws, "copy")
+    assert sorted(r.id for r in again.collect()) == [1, 1, 2, 3]
+    later = spark.newSession().table(ws.table("copy"))
+    assert later.count() == 4
 
 
 def test_stream_latest_orders_ignores_late_older_version(spark):
@@ -324,3 +318,12 @@ def test_claims_report_text_output_holds_the_blocks(spark, sf0001):
     lines = spark.read.text(text_dir).collect()
     assert len(lines) == 9 * len(rows)
     assert sum(1 for line in lines if line.value == "-" * 29) == len(rows)
+
+
+def test_stamped_orders_keep_repeats_and_carry_one_time(spark, sf0001):
+    at = dt.datetime(2024, 5, 6, 7, 8, 9, 10)
+    stamped = shop.stamp_new_orders_job(spark, sf0001, at=at)
+    dated = RawTables(spark, sf0001).source("orders").where("order_date is not null")
+    assert [tuple(r) for r in stamped.select("order_date").distinct().collect()] == [(at,)]
+    assert as_bag(stamped.select("id").collect()) == as_bag(dated.select("id").collect())
+    assert stamped.count() > stamped.select("id").distinct().count()
