@@ -2,10 +2,9 @@
 
 A check returns its violations as a DataFrame; it fails when that holds any
 row.  ``run_checks`` evaluates many checks and returns one verdict row per
-check, sharing scans: every table is read once, its rows become (check,
-value) pairs for all of its not-null, unique and accepted-values checks, and
-one grouped aggregate over the pairs of all tables counts the failures.
-Violations never leave the executors; only counts come back.
+check: a table's not-null checks share one aggregate, and every other check
+groups the one column it looks at.  Violations never leave the executors; only
+counts come back.
 """
 
 from __future__ import annotations
@@ -126,49 +125,40 @@ def _stg_checks() -> list[Check]:
 # The project's 31 declared checks over sources and models.
 DECLARED_CHECKS: tuple[Check, ...] = tuple(_stg_checks())
 
-def _check_pairs(df: DataFrame, table: str, checks: list[Check]) -> DataFrame | None:
-    """Every row's contribution to the table's not-null, unique and
-    accepted-values checks as (table, column, check, value) pairs: a NULL
-    marker for a NULL in a not-null column, the value for a unique column,
-    the value for an unlisted accepted-values column."""
-    pairs = []
+def _verdicts(counts: DataFrame, table: str, checks: list[Check]) -> DataFrame:
+    """Rows ``table_name, column_name, check_name, failures`` from the first row of
+    ``counts``, which has one column for each check."""
+    rows = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(ch.column).alias("column_name"),
+            F.lit(ch.kind).alias("check_name"),
+            F.coalesce(F.col(f"n{i}"), F.lit(0)).cast(LongType()).alias("failures"),
+        )
+        for i, ch in enumerate(checks)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _failures(df: DataFrame, table: str, checks: list[Check]) -> list[DataFrame]:
+    """Failure counts of a table's checks: one aggregate for all its not-null checks,
+    and for each other check one over the checked column alone, grouped in its own
+    type.  Columns that two models share are grouped once, as Spark reuses the shuffle."""
+    found = []
+    nulls = [ch for ch in checks if ch.kind == "not_null"]
+    if nulls:
+        counted = df.agg(*[F.count_if(F.col(ch.column).isNull()).alias(f"n{i}") for i, ch in enumerate(nulls)])
+        found.append(_verdicts(counted, table, nulls))
     for ch in checks:
-        c = F.col(ch.column)
         if ch.kind == "not_null":
-            keep, value = c.isNull(), F.lit(None).cast("string")
-        elif ch.kind == "unique":
-            keep, value = c.isNotNull(), c.cast("string")
-        elif ch.kind == "accepted_values":
-            keep, value = c.isNotNull() & ~c.isin(*ch.values), c.cast("string")
-        else:
             continue
-        pairs.append(
-            F.when(
-                keep,
-                F.struct(
-                    F.lit(table).alias("table_name"),
-                    F.lit(ch.column).alias("column_name"),
-                    F.lit(ch.kind).alias("check_name"),
-                    value.alias("value"),
-                ),
-            )
-        )
-    if not pairs:
-        return None
-    return df.select(F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("p")).select("p.*")
-
-
-def _pair_failures(pairs: DataFrame) -> DataFrame:
-    """Failure counts from check pairs: NULL rows for not-null checks,
-    values held more than once for unique checks, unlisted values for
-    accepted-values checks."""
-    per_value = pairs.groupBy("table_name", "column_name", "check_name", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    failing = per_value.where((F.col("check_name") != "unique") | (F.col("n") > 1))
-    return failing.groupBy("table_name", "column_name", "check_name").agg(
-        F.sum(F.when(F.col("check_name") == "not_null", F.col("n")).otherwise(F.lit(1))).cast(LongType()).alias("failures")
-    )
+        rows = {
+            "unique": lambda ch: unique(df, ch.column),
+            "accepted_values": lambda ch: accepted_values(df, ch.column, ch.values),
+            "positive_amount": lambda ch: non_negative_total(df, amount=ch.column),
+        }[ch.kind](ch)
+        found.append(_verdicts(rows.agg(F.count(F.lit(1)).alias("n0")), table, [ch]))
+    return found
 
 
 def run_checks(
@@ -190,37 +180,15 @@ def run_checks(
     by_table: dict[str, list[Check]] = {}
     for ch in checks:
         by_table.setdefault(ch.table, []).append(ch)
-    all_pairs: DataFrame | None = None
     for table, chs in by_table.items():
-        df = tables[table]
-        supplied = [ch for ch in chs if (ch.table, ch.column, ch.kind) in failure_counts]
-        rest = [ch for ch in chs if ch not in supplied]
-        for ch in supplied:
-            count = failure_counts[(ch.table, ch.column, ch.kind)]
-            parts.append(
-                count.select(
-                    F.lit(ch.table).alias("table_name"),
-                    F.lit(ch.column).alias("column_name"),
-                    F.lit(ch.kind).alias("check_name"),
-                    F.col(count.columns[0]).cast(LongType()).alias("failures"),
-                )
-            )
-        pairs = _check_pairs(df, table, rest)
-        if pairs is not None:
-            all_pairs = pairs if all_pairs is None else all_pairs.unionByName(pairs)
-        for ch in rest:
-            if ch.kind == "positive_amount":
-                parts.append(
-                    non_negative_total(df, amount=ch.column).agg(F.count(F.lit(1)).alias("failures")).select(
-                        F.lit(table).alias("table_name"),
-                        F.lit(ch.column).alias("column_name"),
-                        F.lit("positive_amount").alias("check_name"),
-                        F.col("failures"),
-                    )
-                )
-    if all_pairs is not None:
-        # One grouped aggregate (one shuffle) serves every pair-based check.
-        parts.append(_pair_failures(all_pairs))
+        rest = []
+        for ch in chs:
+            count = failure_counts.get((ch.table, ch.column, ch.kind))
+            if count is None:
+                rest.append(ch)
+            else:
+                parts.append(_verdicts(count.toDF("n0"), table, [ch]))
+        parts += _failures(tables[table], table, rest)
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
