@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import OrderedDict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ SLACK = 6.0
 
 # Rounds in which the members of a band are compared with two of them.
 PIVOT_ROUNDS = 3
-# Documents of a block in the last comparison.
-BLOCK = 64
+# Bytes of text in a block of the last comparison; a task compares two blocks.
+PAIR_BYTES = 4 << 20
 
 _MULTIPLIERS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -197,48 +198,77 @@ def _pivot_pairs(members: DataFrame, order: Column) -> DataFrame:
     )
 
 
+@dataclass
+class _Members:
+    """Documents of a block: ``keys``, numbers of their ``components``, and ``sets``."""
+
+    keys: list[bytes]
+    components: np.ndarray
+    sets: list[np.ndarray]
+
+    @classmethod
+    def read(cls, rows: list[dict], width: int, numbers: dict[bytes, int]) -> _Members:
+        texts = pa.array([r["text"] for r in rows], pa.string())
+        sets = [s for block in blocks(texts) for s in shingle_sets(block, width)]
+        return cls([r["set_key"] for r in rows], np.array([numbers.setdefault(r["component"], len(numbers)) for r in rows]), sets)
+
+
+def _block_links(left: _Members, right: _Members, percent: int) -> list[tuple[bytes, bytes]]:
+    """Links between documents of two blocks, one for each two components that have any.
+
+    The shingles of ``right`` are listed with the documents that have them, so only
+    documents that share some are counted."""
+    sizes = np.array([len(s) for s in right.sets])
+    every = np.concatenate(right.sets)
+    order = np.argsort(every)
+    known, heads = np.unique(every[order], return_index=True)
+    holders, heads = np.repeat(np.arange(len(sizes)), sizes)[order], np.append(heads, len(every))
+    links: dict[tuple[int, int], tuple[bytes, bytes]] = {}
+    for key, component, shingles in zip(left.keys, left.components.tolist(), left.sets, strict=True):
+        at = np.searchsorted(known, shingles).clip(max=len(known) - 1)
+        at = at[known[at] == shingles]
+        counts = heads[at + 1] - heads[at]
+        places = np.repeat(heads[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(holders[places], minlength=len(sizes))
+        linked = (100 * shared >= percent * (len(shingles) + sizes - shared)) & (right.components != component)
+        for other in np.flatnonzero(linked).tolist():
+            links.setdefault((component, int(right.components[other])), (key, right.keys[other]))
+    return list(links.values())
+
+
 def _links_left(apart: DataFrame, near: DataFrame, width: int, threshold: float) -> DataFrame:
-    """All links among documents that still share a band with another component.
+    """Links that join all linked documents among those that still share a band with
+    another component.
 
-    Documents tied by shared bands are dealt into blocks of about ``BLOCK``; each
-    pair of blocks is compared in one piece, and only links leave it."""
+    Documents tied by shared bands are dealt into blocks of about ``PAIR_BYTES`` of
+    text, so few blocks hold even a large family, and every two blocks are compared
+    in a task of their own.  Only links leave it."""
     first = apart.groupBy("band").agg(F.min("set_key").alias("first"))
     tied = connected_components(apart.join(first, "band"), "set_key", "first").toDF("set_key", "cluster")
-    blocks_of = tied.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    member = F.struct("set_key", "component", "text")
+    sized = tied.join(near.select("set_key", F.octet_length("text").alias("size")), "set_key")
+    blocks_of = sized.groupBy("cluster").agg(F.ceil(F.sum("size") / PAIR_BYTES).cast("int").alias("blocks"))
     blocked = materialize(
         tied.join(blocks_of, "cluster")
         .join(apart.select("set_key", "component").distinct(), "set_key")
         .join(near.select("set_key", "text"), "set_key")
-        .groupBy("cluster", F.pmod(F.xxhash64("set_key"), "blocks").alias("block"))
-        .agg(F.collect_list(member).alias("members"))
+        .groupBy("cluster", "blocks", F.pmod(F.xxhash64("set_key"), "blocks").cast("int").alias("block"))
+        .agg(F.collect_list(F.struct("set_key", "component", "text")).alias("members"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read(members: list[dict]) -> list[tuple]:
-            texts = pa.array([m["text"] for m in members], pa.string())
-            sets = [s for block in blocks(texts) for s in shingle_sets(block, width)]
-            return [(m["set_key"], m["component"], s) for m, s in zip(members, sets, strict=True)]
-
         for batch in batches:
             links = []
             for row in range(batch.num_rows):
-                left, right = (read(batch.column(c)[row].as_py()) for c in (0, 1))
-                # Shared shingles of one set with all sets of the other block, by one look-up each.
-                every = np.concatenate([s for _, _, s in right])
-                cuts = np.cumsum([0, *(len(s) for _, _, s in right[:-1])])
-                for key, component, shingles in left:
-                    at = np.searchsorted(shingles, every).clip(max=len(shingles) - 1)
-                    shared = np.add.reduceat(shingles[at] == every, cuts, dtype=np.int64)
-                    for (other, apart_from, theirs), n in zip(right, shared.tolist(), strict=True):
-                        if apart_from != component and 100 * n >= round(100 * threshold) * (len(shingles) + len(theirs) - n):
-                            links.append((key, other))
+                numbers: dict[bytes, int] = {}
+                left, right = (_Members.read(batch.column(c)[row].as_py(), width, numbers) for c in (0, 1))
+                links += _block_links(left, right, round(100 * threshold))
             columns = zip(*links, strict=True) if links else [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["a", "b"])
 
-    side = lambda name: blocked.select("cluster", F.col("block").alias(f"{name}_block"), F.col("members").alias(name))
-    pairs = side("x").join(side("y"), "cluster").where("x_block <= y_block")
-    return pairs.select("x", "y").mapInArrow(compare, "a binary, b binary")
+    # Each pair of blocks has a key of its own: the lower block's number, then the higher one's.
+    low = blocked.select("cluster", F.col("block").alias("x"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("y"), F.col("members").alias("left"))
+    high = blocked.select("cluster", F.explode(F.sequence(F.lit(0), "block")).alias("x"), F.col("block").alias("y"), F.col("members").alias("right"))
+    return low.join(high, ["cluster", "x", "y"]).select("left", "right").mapInArrow(compare, "a binary, b binary")
 
 
 def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
