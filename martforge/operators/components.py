@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.session import materialize
+from martforge.session import stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ``component`` is the smallest node reachable.  Links may repeat, point
     either way or join a node to itself; those with a NULL end are ignored.
     Nodes can be of any type that Spark can order."""
-    state = materialize(
+    state = stored(
         links.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
@@ -51,4 +51,4 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             least = state.select("low", "low").distinct()
             return state.select("high", "low").union(least).toDF("node", "component")
         seen = mark
-        state = materialize(_small_star(_large_star(state)))
+        state = stored(_small_star(_large_star(state)))

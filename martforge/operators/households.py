@@ -1,12 +1,8 @@
 """Household grouping: customers linked, directly or through others, by a
 shared cleaned address and postal code.
 
-The links form a bipartite graph of customers and address keys; households
-are its connected components.  Every customer starts with its own id as a
-label and each round sends the smallest label of every address key to all of
-its customers, until no label changes.  Rounds are joins and grouped minimums
-(no pair of customers is ever materialised), and the lineage is cut after each
-round with a reliable checkpoint in the cluster's checkpoint folder.
+Every customer is linked to the first one at each of their addresses, so there
+are no more links than addresses, and households are the connected components.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import standardize_address_column
-from martforge.session import materialize
+from martforge.operators.components import connected_components
 
 
 def address_form(address: Column | str) -> Column:
@@ -25,34 +21,6 @@ def address_form(address: Column | str) -> Column:
     return F.trim(F.regexp_replace(cleaned, " +", " "))
 
 
-def connected_labels(members: DataFrame, node: str, keys: list[str]) -> DataFrame:
-    """Smallest ``node`` of each node's component, where nodes sharing all
-    ``keys`` values are linked.  Returns ``node, label`` for every node that
-    appears in ``members``."""
-    edges = materialize(members.select(node, *keys).distinct().withColumn("label", F.col(node)))
-    while True:
-        key_label = edges.groupBy(*keys).agg(F.min("label").alias("key_label"))
-        node_label = (
-            edges.join(key_label, keys, "inner")
-            .groupBy(node)
-            .agg(F.min("key_label").alias("new_label"))
-        )
-        updated = materialize(
-            edges.join(node_label, node, "inner").select(
-                node,
-                *keys,
-                F.least("label", "new_label").alias("label"),
-                (F.col("new_label") < F.col("label")).alias("moved"),
-            )
-        )
-        moved = updated.where("moved").limit(1).count()
-        edges = updated.drop("moved")
-        if moved == 0:
-            break
-    return edges.groupBy(node).agg(F.min("label").alias("label"))
-
-
-
 def household_groups(addresses: DataFrame) -> DataFrame:
     """One row per customer of ``addresses``: ``customer_id, household_id``
     (the smallest customer id of the household) and ``household_size``.
@@ -61,7 +29,10 @@ def household_groups(addresses: DataFrame) -> DataFrame:
     usable = addresses.where(F.col("address").isNotNull() & F.col("postal_code").isNotNull()).select(
         "customer_id", address_form("address").alias("form"), "postal_code"
     )
-    labels = connected_labels(usable, "customer_id", ["form", "postal_code"])
+    usable = usable.distinct()
+    first = usable.groupBy("form", "postal_code").agg(F.min("customer_id").alias("first"))
+    links = usable.join(first, ["form", "postal_code"]).select("customer_id", "first")
+    labels = connected_components(links, "customer_id", "first").toDF("customer_id", "label")
     customers = addresses.select("customer_id").distinct()
     assigned = customers.join(labels, "customer_id", "left").select(
         "customer_id", F.coalesce("label", "customer_id").alias("household_id")
