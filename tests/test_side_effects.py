@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from table_helpers import as_bag
 
 from martforge.jobs import loading, shop
-from martforge.operators import marts
 from martforge.sources import RawTables, Workspace, publish_table, publish_view
 from martforge.sources.contract import publish_checked
 from martforge.sources.loader import load_tables, qualify
