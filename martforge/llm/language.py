@@ -48,6 +48,12 @@ def _features(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nd
     return whole.astype(np.int32), triple.astype(np.int32)
 
 
+def _triples_inside(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the byte triples of each word begin, word after word, and how many it has."""
+    size = np.maximum(ends - starts - 2, 0)
+    return np.repeat(starts - np.cumsum(size) + size, size) + np.arange(int(size.sum())), size
+
+
 def _marginals(scores: np.ndarray, used: np.ndarray, moves: np.ndarray, count_moves: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains of equal length.  ``scores``: place, chain,
     label; ``used``: which places hold a word, the others standing at the end;
@@ -92,12 +98,10 @@ class LanguageField:
         starts, ends = starts[first], ends[first]
         whole, triple = _features(block, starts, ends)
         out = self.weights[whole].sum(1)
-        size = np.maximum(ends - starts - 2, 0)
-        at = np.cumsum(size) - size
-        inside = np.repeat(starts - at, size) + np.arange(int(size.sum()))
+        inside, size = _triples_inside(starts, ends)
         long = size > 0
         if len(inside):
-            out[long] += np.add.reduceat(self.triples[triple[inside]], at[long], axis=0)
+            out[long] += np.add.reduceat(self.triples[triple[inside]], (np.cumsum(size) - size)[long], axis=0)
         return out.astype(np.float32)[again]
 
     def word_chances(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -117,64 +121,88 @@ class LanguageField:
         return _marginals(table, used, self.moves)[0][place, chain], bounds
 
 
-def fit_field(texts: list[str], languages: list[str], passes: int = 3, chains_a_step: int = 256, seed: int = 11) -> LanguageField:
-    """Fit to texts of one known language each.  To learn how languages follow
-    each other, one chain in eight is made of two pieces of different texts."""
+def _chains(count: np.ndarray) -> np.ndarray:
+    """Words of texts with ``count`` words each, dealt into chains of at most
+    ``STRETCH``: one row a chain, -1 after its last word."""
+    begins = np.cumsum(count) - count
+    stretches = -(-count // STRETCH)
+    text = np.repeat(np.arange(len(count)), stretches)
+    first = STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    place = first[:, None] + np.arange(STRETCH)
+    return np.where(place < count[text][:, None], begins[text][:, None] + place, -1)
+
+
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Chains that begin with the first half of ``left`` and go on with that of ``right``."""
+    half = STRETCH // 2
+    both = np.hstack([left[:, :half], right[:, :half]])
+    return np.take_along_axis(both, np.argsort(both < 0, axis=1, kind="stable"), 1)
+
+
+def fit_field(texts: list[str], languages: list[str], passes: int = 6, chains_a_step: int = 256, seed: int = 11) -> LanguageField:
+    """Fit to every word of texts of one known language each.  To learn how languages
+    follow each other, one chain in eight is made of two halves of different texts."""
     names = sorted(set(languages))
     truth = np.array([names.index(x) for x in languages], np.int64)
     kinds = len(names)
     field = LanguageField(names, np.zeros((BUCKETS, kinds)), np.zeros((BUCKETS, kinds)), np.zeros((kinds, kinds)))
-    half = STRETCH // 2
-    whole, triples, labels = [], [], []
+    # Features are listed once for each distinct word of a block; triples are numbered after the others.
+    kind_of, labels, counts, listed, sizes = [], [], [], [], []
     for block in blocks(pa.array(texts, pa.string())):
         low, starts, ends, bounds = _words(block)
-        owner = owners(bounds)
-        features, triple = _features(low, starts, ends)
-        # Four triples spread over the word stand for all of them while fitting.
-        room = np.maximum(ends - starts - 2, 1)
-        spread = np.column_stack([triple[starts + room * k // 4] for k in range(4)])
-        spread[ends - starts < 3] = -1
-        keep = np.arange(len(starts)) - bounds[:-1][owner]
-        full = keep // half < (np.diff(bounds) // half)[owner]
-        whole.append(features[full])
-        triples.append(spread[full])
-        labels.append(truth[block.first + owner[full]])
+        _, first, again = np.unique(low.hashes(starts, ends), return_index=True, return_inverse=True)
+        whole, triple = _features(low, starts[first], ends[first])
+        inside, size = _triples_inside(starts[first], ends[first])
+        each = np.repeat(np.arange(len(first)), size)
+        order = np.argsort(np.concatenate([np.repeat(np.arange(len(first)), whole.shape[1]), each]), kind="stable")
+        listed.append(np.concatenate([whole.ravel(), triple[inside] + BUCKETS])[order])
+        kind_of.append(again + sum(map(len, sizes)))
+        sizes.append(size + whole.shape[1])
+        counts.append(np.diff(bounds))
+        labels.append(truth[block.first + owners(bounds)])
     if kinds < 2 or not sum(map(len, labels)):
         return field
-    whole, triples, labels = (np.concatenate(x) for x in (whole, triples, labels))
-    pieces = np.arange(len(labels)).reshape(-1, half)
+    kind_of, labels, counts, listed, sizes = (np.concatenate(x) for x in (kind_of, labels, counts, listed, sizes))
+    heads, chains = np.cumsum(sizes) - sizes, _chains(counts)
+    table = np.zeros((2 * BUCKETS, kinds))
     draw = np.random.default_rng(seed)
-    power = [np.full(x.shape, 1e-6) for x in (field.weights, field.triples, field.moves)]
+    power, power_moves = np.full(table.shape, 1e-6), np.full(field.moves.shape, 1e-6)
     for _ in range(passes):
-        follow = np.append(pieces[1:], pieces[:1], axis=0)
-        mixed = draw.random(len(pieces)) < 0.125
-        follow[mixed] = pieces[draw.integers(0, len(pieces), int(mixed.sum()))]
-        chains = np.hstack([pieces, follow])[draw.permutation(len(pieces))]
+        order = draw.permutation(len(chains))
         for at in range(0, len(chains), chains_a_step):
-            words = chains[at : at + chains_a_step].T
-            flat = words.ravel()
-            known = triples[flat] >= 0
-            scores = field.weights[whole[flat]].sum(1) + (field.triples[triples[flat]] * known[..., None]).sum(1)
-            used = np.ones(words.shape, bool)
-            chance, both = _marginals(scores.reshape(*words.shape, kinds), used, field.moves, True)
+            words = chains[order[at : at + chains_a_step]]
+            mixed = draw.random(len(words)) < 0.125
+            words[mixed] = _mixed(words[mixed], chains[draw.integers(0, len(chains), int(mixed.sum()))])
+            words = words.T
+            used = words >= 0
+            met, which = np.unique(kind_of[words[used]], return_inverse=True)
+            size = sizes[met]
+            begins = np.cumsum(size) - size
+            features = listed[np.repeat(heads[met] - begins, size) + np.arange(size.sum())]
+            scores = np.zeros((*words.shape, kinds))
+            scores[used] = np.add.reduceat(table[features], begins, axis=0)[which]
+            chance, both = _marginals(scores, used, field.moves, True)
             wanted = labels[words]
-            error = chance.reshape(-1, kinds)
-            error[np.arange(len(flat)), wanted.ravel()] -= 1
+            error = chance[used]
+            error[np.arange(len(error)), wanted[used]] -= 1
             seen = np.zeros((kinds, kinds))
-            np.add.at(seen, (wanted[:-1].ravel(), wanted[1:].ravel()), 1)
-            by_word = np.column_stack([np.bincount(whole[flat].ravel(), np.repeat(e, whole.shape[1]), BUCKETS) for e in error.T])
-            by_triple = np.column_stack([np.bincount(triples[flat][known], np.repeat(e, 4).reshape(-1, 4)[known], BUCKETS) for e in error.T])
-            for table, slope, total in zip((field.weights, field.triples, field.moves), (by_word, by_triple, both - seen), power, strict=True):
-                slope = slope / words.shape[1] + 1e-4 * table
-                total += slope**2
-                table -= 0.1 * slope / np.sqrt(total)
+            np.add.at(seen, (wanted[:-1][used[1:]], wanted[1:][used[1:]]), 1)
+            by_word = [np.repeat(np.bincount(which, e, len(met)), size) for e in error.T]
+            slope = np.column_stack([np.bincount(features, e, len(table)) for e in by_word]) / words.shape[1] + 1e-4 * table
+            power += slope**2
+            table -= 0.1 * slope / np.sqrt(power)
+            slope = (both - seen) / words.shape[1] + 1e-4 * field.moves
+            power_moves += slope**2
+            field.moves -= 0.1 * slope / np.sqrt(power_moves)
+    field.weights, field.triples = table[:BUCKETS], table[BUCKETS:]
     return field
 
 
 def fit_language(docs: DataFrame, sample_rows: int = 1_000) -> LanguageField:
     """A field fitted on at most ``sample_rows`` documents that have a ``lang``;
-    their whole texts are brought to the driver, which that number bounds."""
-    rows = labelled_sample(docs, docs, "lang", sample_rows).select("text", "label").collect()
+    their whole texts are brought to the driver, which that number bounds.  The same
+    documents give the same field however they are stored."""
+    rows = sorted(labelled_sample(docs, docs, "lang", sample_rows).select("text", "label").collect())
     return fit_field([r["text"] for r in rows], [r["label"] for r in rows])
 
 

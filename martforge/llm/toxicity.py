@@ -73,23 +73,57 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(margins, -50, 50)))
 
 
+def telling_terms(row: np.ndarray, bucket: np.ndarray, labels: np.ndarray, least_surprise: float, least_in_pair: float, partners: int) -> np.ndarray:
+    """Buckets that say something about the label, those that say most first.
+
+    Surprise is a chi-square statistic, damped for rare terms.  A term counts by its
+    surprise among all texts, or among the texts of one of the ``partners`` strongest
+    terms: a word can be harmless alone and change what its neighbour means.  So many
+    pairs are tried that these need the higher ``least_in_pair``.
+    """
+
+    def surprise(seen: np.ndarray, seen_1: np.ndarray, share: float) -> np.ndarray:
+        return (seen_1 - seen * share) ** 2 / (seen * share * (1 - share) + 1)
+
+    names, term = np.unique(bucket, return_inverse=True)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    alone = surprise(np.bincount(term, minlength=len(names)), np.bincount(term, labels[row], len(names)), share)
+    strong = np.argsort(-alone, kind="stable")[: min(partners, int((alone >= least_surprise).sum()))]
+    bounds = np.searchsorted(row, np.arange(len(labels) + 1))
+    by_term = row[np.argsort(term, kind="stable")]
+    heads = np.append(0, np.cumsum(np.bincount(term, minlength=len(names))))
+    beside = np.zeros(len(names))
+    for partner in strong:
+        texts = by_term[heads[partner] : heads[partner + 1]]
+        count = bounds[texts + 1] - bounds[texts]
+        found = term[np.repeat(bounds[texts] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        seen, seen_1 = np.bincount(found, minlength=len(names)), np.bincount(found, np.repeat(labels[texts], count), len(names))
+        np.maximum(beside, surprise(seen, seen_1, (labels[texts].sum() + 0.5) / (len(texts) + 1)), out=beside)
+    told = np.flatnonzero((alone >= least_surprise) | (beside >= least_in_pair))
+    return names[told[np.argsort(-np.maximum(alone, beside)[told], kind="stable")]]
+
+
 def fit_machine(
-    row: np.ndarray, bucket: np.ndarray, labels: np.ndarray, most_terms: int = 8192, least_surprise: float = 10.0, steps: int = 150, ridge: float = 0.01
+    row: np.ndarray,
+    bucket: np.ndarray,
+    labels: np.ndarray,
+    most_terms: int = 8192,
+    least_surprise: float = 10.0,
+    least_in_pair: float = 30.0,
+    partners: int = 512,
+    steps: int = 150,
+    ridge: float = 0.01,
 ) -> FactorizationMachine:
-    """Fit to texts given as distinct (row, bucket) pairs.
+    """Fit to texts given as distinct (row, bucket) pairs in order of rows.
 
-    The model keeps the ``most_terms`` buckets whose presence says most about the
-    label, if its surprise (a chi-square statistic, damped for rare terms) is at
-    least ``least_surprise``; full gradient steps with per-weight rates then
-    minimise the log loss.
+    The model keeps the ``most_terms`` buckets that say most about the label, alone or
+    beside another term; full gradient steps with per-weight rates then minimise the
+    log loss.
     """
     size = len(labels)
     share = (labels.sum() + 0.5) / (size + 1)
     start = float(np.log(share / (1 - share)))
-    seen = np.bincount(bucket, minlength=BUCKETS)
-    seen_1 = np.bincount(bucket, labels[row], BUCKETS)
-    surprise = (seen_1 - seen * share) ** 2 / (seen * share * (1 - share) + 1)
-    picked = np.argsort(-surprise, kind="stable")[: min(most_terms, int((surprise >= least_surprise).sum()))]
+    picked = telling_terms(row, bucket, labels, least_surprise, least_in_pair, partners)[:most_terms]
     slots = np.full(BUCKETS, -1, np.int64)
     slots[picked] = np.arange(len(picked))
     term = slots[bucket]
