@@ -359,9 +359,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages cut out of their texts; all other bytes stay.
-    A document left without any word is dropped, one that had none is kept."""
-    cuts = materialize(passages).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("_cuts"))
+    A document left without any word is dropped, one that had none is kept.
+    Rows that share an id are cut alike, so ids must tell different texts apart."""
     columns = docs.columns
+    # A name that no column of the documents has.
+    name = "cuts" + "_" * max(map(len, columns))
+    cuts = materialize(passages).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias(name))
     whole = docs.join(cuts, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -384,4 +387,4 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             )
             yield out.filter(pc.or_(uncut, pa.array([bool(t and t.strip()) for t in texts.to_pylist()], pa.bool_())))
 
-    return whole.select(*columns, "_cuts").mapInArrow(cut, docs.schema)
+    return whole.select(*(f"`{c}`" for c in columns), name).mapInArrow(cut, docs.schema)
