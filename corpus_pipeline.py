@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import bpe, decontaminate, jobs, neardup, passages, toxicity
+from martforge.llm.rows import keyed, packed, restored
 from martforge.session import state_root
 
 
@@ -21,29 +22,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that a model learned from the labels doesn't find toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < jobs.CUT).select(docs.columns)
+    return restored(toxicity.score_toxicity(packed(docs), model).where(F.col("toxicity") < jobs.CUT), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies (five-word shingles that agree
-    by 80 %), the one with the smallest id; of rows equal in id and text, one.
-    Documents without an id stay."""
-    kept = neardup.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    by 80 %), the one with the smallest id, or one without an id where none has
+    any; of rows equal in id and text, one."""
+    rows = keyed(docs)
+    kept = neardup.near_duplicates(rows).where("kept").select("doc_id").distinct()
+    return restored(rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages they repeat from documents with smaller
-    ids; those with nothing else are dropped.  ``n_chars`` is counted anew."""
-    return passages.without_passages(docs, passages.repeated_passages(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    ids; those with nothing else are dropped.  Documents without an id come last.
+    ``n_chars`` is counted anew."""
+    rows = keyed(docs)
+    left = passages.without_passages(rows, passages.repeated_passages(rows))
+    return restored(left, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents, with or without an id, that contain no benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontaminate.contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = decontaminate.contaminated(rows, benchmark).select("doc_id").distinct()
+    return restored(rows.join(found, "doc_id", "left_anti"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
