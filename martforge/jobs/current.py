@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.jobs.shop import ShopModels
-from martforge.operators import activity, campaigns, changes, current, marts, reporting, settlements
+from martforge.operators import activity, baskets, campaigns, changes, current, marts, reporting, segments, settlements
 from martforge.sources import RawTables, Workspace, publish_table
 from martforge.sources.state import BucketedTable
 
@@ -161,3 +161,13 @@ def daily_settlement_balance_job(spark: SparkSession, tables_dir: str) -> DataFr
 def campaign_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, buyers and revenue per channel, campaign and currency."""
     return campaigns.campaign_revenue(RawTables(spark, tables_dir).source("revenue"))
+
+
+def customer_rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ordering customer: scores for how recently, how often and for how much they ordered."""
+    return segments.customer_rfm_scores(CurrentModels(spark, tables_dir).order_totals)
+
+
+def products_bought_together_job(spark: SparkSession, tables_dir: str, min_buyers: int = 2) -> DataFrame:
+    """Pairs of products that the same customers buy, to recommend one beside the other."""
+    return baskets.products_bought_together(RawTables(spark, tables_dir).source("revenue"), min_buyers)
