@@ -12,7 +12,7 @@ from martforge.jobs import scheduled as scheduled_jobs
 from martforge.jobs import shop as shop_jobs
 from martforge.jobs import streams as stream_jobs
 from martforge.jobs import checks as check_jobs
-from martforge.operators import activity, baskets, campaigns, claims, current, marts, quality, reporting, segments, settlements, staging
+from martforge.operators import activity, baskets, campaigns, claims, current, episodes, marts, quality, reporting, segments, settlements, staging
 from martforge.plans import validated
 from martforge.streaming import feeds
 
@@ -91,6 +91,7 @@ CASES = {
     "campaign_revenue": (current_jobs.campaign_revenue_job, campaigns.CAMPAIGN_REVENUE_SQL),
     "customer_rfm_scores": (current_jobs.customer_rfm_scores_job, segments.CUSTOMER_RFM_SCORES_SQL),
     "products_bought_together": (current_jobs.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "patient_care_episodes": (claim_jobs.patient_care_episodes_job, episodes.PATIENT_CARE_EPISODES_SQL),
     "stale_sources_alert": (check_jobs.stale_sources_alert_job, quality.STALE_SOURCES_ALERT_SQL),
     "source_load_volume": (check_jobs.source_load_volume_job, quality.SOURCE_LOAD_VOLUME_SQL),
     "provider_claim_totals_current": (
