@@ -4,7 +4,7 @@ adaptive execution split it, where a plain left join could not."""
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.operators import marts, staging
+from martforge.operators import marts, reporting, staging
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,3 +49,15 @@ def test_hot_order_is_split(spark, skew_conf):
     assert "SortMergeJoin(skew=true)" in plan
     hot = sum(1 for i in range(300_000) if i % 3 == 0 or i % 20000 == 0)
     assert sum(1 for r in rows if r.order_id == 1) == hot
+
+
+def joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {name for name in ("SortMergeJoin", "ShuffledHashJoin", "BroadcastHashJoin") if name in plan}
+
+
+def test_orphan_payments_do_not_sort_a_hot_order(spark, skew_conf):
+    payments = spark.range(10).select("id", F.when(F.col("id") > 1, F.lit(1)).otherwise(F.lit(9)).alias("order_id"))
+    found = reporting.orphan_payments(payments, spark.range(3))
+    assert joins(found) == {"ShuffledHashJoin"}
+    assert sorted(r.id for r in found.collect()) == [0, 1]
