@@ -46,7 +46,7 @@ def test_hot_order_is_split(spark, skew_conf):
     rows = fct.collect()
     assert len(rows) == 300_000
     plan = fct._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin(skew=true)" in plan
+    assert "ShuffledHashJoin(skew=true)" in plan
     hot = sum(1 for i in range(300_000) if i % 3 == 0 or i % 20000 == 0)
     assert sum(1 for r in rows if r.order_id == 1) == hot
 
@@ -61,3 +61,12 @@ def test_orphan_payments_do_not_sort_a_hot_order(spark, skew_conf):
     found = reporting.orphan_payments(payments, spark.range(3))
     assert joins(found) == {"ShuffledHashJoin"}
     assert sorted(r.id for r in found.collect()) == [0, 1]
+
+
+def test_reporting_table_does_not_sort_hot_orders_or_customers(spark, skew_conf):
+    fct = spark.range(1).selectExpr(*[f"id as {c}" for c in marts.FCT_ORDERS_COLUMNS])
+    dim = spark.range(1).selectExpr(*[f"id as {c}" for c in ("customer_id", "first_name", "last_name", "first_order_date", "most_recent_order_date")])
+    assert joins(marts.order_analytics(fct, dim)) == {"ShuffledHashJoin"}
+    orders = spark.range(3).selectExpr("id as order_id", "id as customer_id", "id as order_date", "id as state")
+    payments = spark.range(3).selectExpr("id as order_id", *[f"id as {c}" for c in marts.PAYMENT_COLUMNS])
+    assert joins(marts.fct_orders(orders, payments)) == {"ShuffledHashJoin"}
