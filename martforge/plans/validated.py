@@ -43,8 +43,9 @@ def validate(latest_orders: DataFrame, latest_payments: DataFrame) -> tuple[Data
     negative = F.when((F.size("own") == 0) & (F.col("total") < 0), F.array(F.lit("payments sum to less than zero"))).otherwise(F.array().cast("array<string>"))
     orders = materialize(orders.join(good, "id", "left").withColumn("reasons", F.concat("own", negative)).drop("own", "total"))
     state = orders.select(F.col("id").alias("order_id"), (F.size("reasons") == 0).alias("order_accepted"))
-    # The join may meet an order with a large share of all payments; Spark can split the payments' side of it.
-    joined = payments.join(state, "order_id", "left")
+    # The join may meet an order with a large share of all payments; Spark can split the payments' side of it,
+    # and hashing the orders leaves that side unsorted.
+    joined = payments.join(state.hint("shuffle_hash"), "order_id", "left")
     of_order = (
         F.when(F.col("order_id").isNull() | F.coalesce("order_accepted", F.lit(False)), F.array().cast("array<string>"))
         .when(F.col("order_accepted").isNull(), F.array(F.lit("order is unknown")))
