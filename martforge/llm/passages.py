@@ -319,7 +319,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 rows.append([c.astype(np.int32).tobytes() for c in joined_runs(own, other, length)])
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(pa.binary()))], ["doc_id", "source_id", "chains"])
 
-    exact = repeats.mapInArrow(join_runs, "doc_id long, source_id long, chains array<binary>")
+    # Saved, so that the runs' shuffle files are gone before texts are dealt out for the alignment.
+    exact = materialize(repeats.mapInArrow(join_runs, "doc_id long, source_id long, chains array<binary>"))
     chained = (
         chained.withColumn("exact", F.lit(False))
         .union(exact.withColumn("exact", F.lit(True)))
