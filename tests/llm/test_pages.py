@@ -64,3 +64,19 @@ def test_pages_without_an_article_are_compared_however_they_are_dealt_out(spark,
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", 8)
         assert found == wanted
+
+
+def test_a_teaser_on_every_page_is_deleted_and_articles_stay_whole(spark):
+    draw = random.Random(3)
+    rows, wanted = [], {}
+    for i in range(30):
+        # The middle line recurs by chance; it is part of the story all the same.
+        own = [" ".join(f"w{draw.randrange(900)}" for _ in range(12)), "To be continued.", f"The end of story {i}"]
+        story, teaser = ("<article>" + "".join(f"<p>{x}</p>" for x in lines) + "</article>" for lines in (own, ["Our best story", "Read it now"]))
+        rows.append((i, f"https://a.org/{i:03}", story + teaser))
+        wanted[i] = "\n".join(own)
+    # Pages of another host, which hold nothing but what they share.
+    rows += [(40 + i, f"https://b.org/{i}", f"<article>Gone</article><p>{'moved ' * 9}{i}</p>") for i in range(2)]
+    wanted |= {40: "Gone", 41: "Gone"}
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == wanted
